@@ -51,7 +51,7 @@ def as_of_date(as_of: str | _dt.date | Column | None) -> Column:
 def birth_date(dob: Column | str) -> Column:
     """Parse a typed birth date: trimmed ``M/d/yyyy``; impossible or other shapes give null."""
     d = F.trim(_col(dob))
-    return F.when(d.rlike(BIRTH_DATE_SHAPE), F.try_to_date(d, F.lit(BIRTH_DATE_FORMAT)))
+    return F.when(d.rlike(BIRTH_DATE_SHAPE), F.try_to_date(d, BIRTH_DATE_FORMAT))
 
 
 def age_years(born: Column | str, as_of: str | _dt.date | Column | None = None) -> Column:
@@ -90,3 +90,17 @@ def profile_label(first: Column, last: Column, dob: Column) -> Column:
     """``[ First Last:dob ]`` with the stored text unchanged (null prints as empty)."""
     return F.concat(F.lit("[ "), F.coalesce(first, F.lit("")), F.lit(" "), F.coalesce(last, F.lit("")),
                     F.lit(":"), F.coalesce(dob, F.lit("")), F.lit(" ]"))
+
+
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """The start of the UTC hour holding an instant, independent of the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
