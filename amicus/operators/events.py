@@ -36,12 +36,12 @@ def valid_changes(events: DataFrame) -> DataFrame:
 
 
 def kept_events(events: DataFrame) -> DataFrame:
-    """Valid changes, one row per event (its earliest delivery).
+    """One row per event (its earliest delivery), kept when that delivery is a valid change.
 
-    The filter only reads columns that all deliveries share, so it runs before the
-    de-duplication and shrinks what is shuffled.
+    The earliest delivery decides even when a redelivery carries different values, so the
+    de-duplication runs before the validity filter.
     """
-    return first_deliveries(valid_changes(events))
+    return valid_changes(first_deliveries(events))
 
 
 def pair_decisions(kept: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def top_followed(kept: DataFrame, k: int = 100) -> DataFrame:
 
 def late_events(events: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame:
     """Events whose first delivery came more than ``max_delay_seconds`` after they happened."""
-    first = events.groupBy("event_id").agg(F.min("event_time").alias("event_time"),
+    first = events.groupBy("event_id").agg(F.min_by("event_time", "received_at").alias("event_time"),
                                            F.min("received_at").alias("received_at"))
     delay = (F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return (first.withColumn("delay_seconds", delay.cast("double"))

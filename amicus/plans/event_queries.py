@@ -80,11 +80,10 @@ SELECT day, row_number() OVER (PARTITION BY day ORDER BY adds DESC, friend_id)::
 FROM c QUALIFY rank <= 10
 """
 
-LATE_FRIEND_EVENTS_SQL = """
-SELECT event_id, min(event_time) AS event_time, min(received_at) AS received_at,
-       (epoch_us(min(received_at)) - epoch_us(min(event_time))) / 1e6 AS delay_seconds
-FROM friend_events GROUP BY event_id
-HAVING min(received_at) > min(event_time) + INTERVAL 1 HOUR
+LATE_FRIEND_EVENTS_SQL = f"""
+WITH {FIRST_DELIVERY_CTE}
+SELECT event_id, event_time, received_at, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay_seconds
+FROM firsts WHERE received_at > event_time + INTERVAL 1 HOUR
 """
 
 PAIR_REQUEST_ANSWERS_STREAM_SQL = f"""

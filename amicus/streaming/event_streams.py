@@ -35,13 +35,14 @@ def deduplicate_events(spark: SparkSession, stream: DataFrame, work_dir: str) ->
 
 
 def _counting_job(spark: SparkSession, stream: DataFrame, work_dir: str, partial) -> Ledger:
-    """Run a stream that counts each kept event once, writing ``partial(new_events)`` per batch."""
+    """Run a stream that sees each event once (its earliest delivery) and writes
+    ``partial(kept_new_events)`` per batch. Every first delivery is recorded as seen, valid or
+    not, so a later redelivery of an invalid event cannot slip in."""
     seen, parts, checkpoint = _ledgers(spark, work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_rows(ev.kept_events(batch), seen, batch_id, "event_id")
-        fresh = fresh.persist()
-        parts.write(partial(fresh), batch_id)
+        fresh = new_rows(ev.first_deliveries(batch), seen, batch_id, "event_id").persist()
+        parts.write(partial(ev.valid_changes(fresh)), batch_id)
         seen.write(fresh.select("event_id"), batch_id)
         fresh.unpersist()
 
@@ -76,27 +77,15 @@ def top_followed_daily(spark: SparkSession, stream: DataFrame, work_dir: str, k:
 
 
 def daily_active_members(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
-    """Estimated distinct members per day from per-batch HyperLogLog sketches.
-
-    A sketch union is idempotent, so redeliveries need no de-duplication state.
-    """
-    _, parts, checkpoint = _ledgers(spark, work_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parts.write(ev.daily_member_sketches(ev.valid_changes(batch)), batch_id)
-
-    run_stream(stream, handle, checkpoint)
+    """Estimated distinct members per day from per-batch HyperLogLog sketches, which merge
+    exactly across batches."""
+    parts = _counting_job(spark, stream, work_dir, ev.daily_member_sketches)
     return ev.estimate_daily_members(parts.read())
 
 
 def pair_decisions(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """The latest event per unordered pair, kept per batch and merged by maximum."""
-    _, parts, checkpoint = _ledgers(spark, work_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parts.write(ev.pair_decisions(ev.valid_changes(batch)), batch_id)
-
-    run_stream(stream, handle, checkpoint)
+    parts = _counting_job(spark, stream, work_dir, ev.pair_decisions)
     merged = parts.read()
     if merged is None:
         return None
