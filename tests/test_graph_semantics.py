@@ -28,7 +28,7 @@ def profiles(spark, data):
 def test_small_example_mutual_friends(spark):
     # 1 lists 2..5; 2 and 4 list back; 3, 5 and 6 have no list, so only (1,2) and (1,4) are pairs.
     fl = lists(spark, [(1, [2, 3, 4, 5]), (2, [1, 3, 6, 5]), (4, [1, 3, 6, 5])])
-    assert rows(mutual.mutual_friends(fl)) == [(1, 2, (3, 5)), (1, 4, (3, 5))]
+    assert rows(mutual.mutual_friends(fl)) == rows([(1, 2, [3, 5]), (1, 4, [3, 5])])
 
 
 def test_lists_are_unions_of_rows_and_ignore_nulls(spark):
@@ -38,12 +38,12 @@ def test_lists_are_unions_of_rows_and_ignore_nulls(spark):
         (3, [1, 2, 3]),                           # self-listing
         (4, [1]),                                 # one-sided: 1 does not list 4
     ])
-    assert rows(graph.friend_pairs(fl)) == [(1, 2), (1, 3), (2, 3)]
+    assert rows(graph.friend_pairs(fl)) == rows([(1, 2), (1, 3), (2, 3)])
     # The self-listed 3 stays in its own list, so it is a mutual friend of (1,2) and of (1,3)?
     # (1,3): lists {2,3} and {1,2,3} share 2 and 3.
-    assert rows(mutual.mutual_friends(fl)) == [(1, 2, (3,)), (1, 3, (2, 3)), (2, 3, (1, 3))]
+    assert rows(mutual.mutual_friends(fl)) == rows([(1, 2, [3]), (1, 3, [2, 3]), (2, 3, [1, 3])])
     assert rows(graph.one_sided(fl)) == [(4, 1, True)]
-    assert rows(graph.friend_degrees(fl)) == [(1, 2, 2), (2, 2, 2), (3, 2, 3), (4, 0, 1)]
+    assert rows(graph.friend_degrees(fl)) == rows([(1, 2, 2), (2, 2, 2), (3, 2, 3), (4, 0, 1)])
 
 
 def test_pair_query_is_symmetric_and_matches_all_pairs(spark):
@@ -121,7 +121,7 @@ def test_recommendations_and_reach_against_brute_force(spark):
         cands = [(len(adj[u] & adj[v]), v) for v in adj if v != u and v not in adj[u] and len(adj[u] & adj[v]) >= 2]
         cands.sort(key=lambda t: (-t[0], t[1]))
         want += [(u, i + 1, v, c) for i, (c, v) in enumerate(cands[:10])]
-    assert got == sorted(want, key=repr)
+    assert got == rows(want)
     reach = {r[0]: r[2] for r in rows(triangles.friends_of_friends(pairs))}
     for u, v in adj.items():
         if v:
