@@ -68,6 +68,8 @@ def current_friendships(friend_lists: DataFrame, events: DataFrame) -> DataFrame
 def mutual_friends_in(pairs: DataFrame) -> DataFrame:
     """Common friends of every friend pair of a symmetric friendship set."""
     from amicus.operators.mutual import collect_mutual, common_ids
+    from amicus.session import materialize
+    pairs = materialize(pairs)
     edges = both_directions(pairs)
     return collect_mutual(common_ids(edges, pairs, list_sizes(edges)))
 
