@@ -148,9 +148,11 @@ def late_friend_events(spark: SparkSession, folder: str, max_delay_seconds: floa
 
 
 def mutual_friends_after_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Mutual friends in the friendship set that results from the event feed."""
-    pairs = ev.current_friendships(read_table(spark, folder, "friend_lists"), read_table(spark, folder, "friend_events"))
-    return ev.mutual_friends_in(pairs)
+    """Mutual friends in the friendship set that results from streaming the event feed onto the
+    stored lists, refreshed per batch for the pairs whose friendships changed."""
+    return event_streams.mutual_friends_after_events(
+        spark, read_table(spark, folder, "friend_lists"), _events_stream(spark, folder),
+        new_work_dir(spark, "mutual-after-events"))
 
 
 def pair_request_answers_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,3 +102,59 @@ def current_friendships(spark: SparkSession, friend_lists: DataFrame, stream: Da
     if decisions is None:
         return base
     return ev.replay(base, decisions)
+
+
+def refresh_mutual_friends(previous_pairs: DataFrame, previous_mutual: DataFrame,
+                           pairs_now: DataFrame) -> DataFrame:
+    """Mutual friends for ``pairs_now``, recomputing only pairs that touch a changed member.
+
+    A pair's common friends change only when one of its two members gains or loses a friend, so
+    rows of untouched pairs are carried over from ``previous_mutual``.
+    """
+    from amicus.operators.graph import both_directions, list_sizes
+    from amicus.operators.mutual import collect_mutual, common_ids
+    keys = ["user_a", "user_b"]
+    changed = (previous_pairs.withColumn("_was", F.lit(True))
+               .join(pairs_now.withColumn("_is", F.lit(True)), keys, "full_outer")
+               .where(F.col("_was").isNull() | F.col("_is").isNull()).select(*keys))
+    affected = (changed.select(F.col("user_a").alias("m")).unionByName(changed.select(F.col("user_b").alias("m")))
+                .distinct())
+    by_a = affected.select(F.col("m").alias("user_a"))
+    by_b = affected.select(F.col("m").alias("user_b"))
+    kept = previous_mutual.join(by_a, "user_a", "left_anti").join(by_b, "user_b", "left_anti")
+    touched = (pairs_now.join(by_a, "user_a", "left_semi")
+               .unionByName(pairs_now.join(by_b, "user_b", "left_semi")).distinct())
+    edges = both_directions(pairs_now)
+    fresh = collect_mutual(common_ids(edges, touched, list_sizes(edges)))
+    return kept.unionByName(fresh).select("user_a", "user_b", "mutual")
+
+
+def mutual_friends_after_events(spark: SparkSession, friend_lists: DataFrame, stream: DataFrame,
+                                work_dir: str) -> DataFrame:
+    """Keep the mutual-friends table of the replayed friendship set current, batch by batch.
+
+    State lives under ``work_dir``: the base friendships, the ledger of seen events and pair
+    decisions, and one version of the friendship set and mutual-friends table per batch. Each
+    batch refreshes only the pairs touching members whose friendships changed.
+    """
+    from amicus.streaming.ledger import Versions
+    seen, decisions, checkpoint = _ledgers(spark, work_dir)
+    pairs_v, mutual_v = Versions(spark, f"{work_dir}/pairs"), Versions(spark, f"{work_dir}/mutual")
+    if not pairs_v.committed():
+        base = pairs_v.write(friendships(friend_edges(friend_lists)), -1)
+        mutual_v.write(ev.mutual_friends_in(base), -1)
+    base_pairs = pairs_v.read(-1)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_rows(ev.first_deliveries(batch), seen, batch_id, "event_id").persist()
+        decisions.write(ev.pair_decisions(ev.valid_changes(fresh)), batch_id)
+        seen.write(fresh.select("event_id"), batch_id)
+        fresh.unpersist()
+        merged = (decisions.read(before=batch_id + 1).groupBy("user_a", "user_b")
+                  .agg(F.max_by("is_friend", "decided_by").alias("is_friend")))
+        previous = pairs_v.latest_before(batch_id)
+        now = pairs_v.write(ev.replay(base_pairs, merged), batch_id)
+        mutual_v.write(refresh_mutual_friends(pairs_v.read(previous), mutual_v.read(previous), now), batch_id)
+
+    run_stream(stream, handle, checkpoint)
+    return mutual_v.read(mutual_v.committed()[-1]).select("user_a", "user_b", "mutual")

@@ -58,3 +58,43 @@ def new_rows(batch_rows: DataFrame, seen: Ledger, batch_id: int, key: str) -> Da
     if earlier is None:
         return batch_rows
     return batch_rows.join(earlier.select(key), key, "left_anti")
+
+
+class Versions:
+    """Whole-table versions ``<path>/v=<batch>``; a batch reads the newest version before it.
+
+    A version is complete once its ``_SUCCESS`` marker exists, so a batch that died while
+    writing is simply rewritten when the stream replays it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _fs(self):
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm_path, jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def committed(self) -> list[int]:
+        root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            marker = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith("v=") and fs.exists(marker):
+                found.append(int(name[2:]))
+        return sorted(found)
+
+    def latest_before(self, batch_id: int) -> int | None:
+        earlier = [v for v in self.committed() if v < batch_id]
+        return earlier[-1] if earlier else None
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        target = f"{self.path}/v={int(version)}"
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.parquet(target)
+
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/v={int(version)}")

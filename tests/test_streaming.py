@@ -64,3 +64,19 @@ def test_profile_stream_equals_batch_upsert(spark, data_dir, scratch):
     result = profile_stream.upsert_profile_stream(
         spark, base, read_table_stream(spark, land, "profile_updates", 1), os.path.join(scratch, "upsert"))
     assert rows(result) == rows(prof.apply_profile_updates(base, updates))
+
+
+def test_incremental_mutual_friends_match_full_recompute(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    lists = read_table(spark, folder, "friend_lists")
+    events = read_table(spark, folder, "friend_events")
+    staged = _land_in_parts(spark, events, scratch, "friend_events", "received_at", 3)
+    land = os.path.join(scratch, "landing")
+    work = os.path.join(scratch, "mutual")
+    for i in range(2):
+        _publish(staged[i], land, "friend_events", i)
+    event_streams.mutual_friends_after_events(spark, lists, read_table_stream(spark, land, "friend_events", 1), work)
+    _publish(staged[2], land, "friend_events", 2)
+    result = event_streams.mutual_friends_after_events(
+        spark, lists, read_table_stream(spark, land, "friend_events", 1), work)
+    assert rows(result) == rows(ev.mutual_friends_in(ev.current_friendships(lists, events)))
