@@ -319,6 +319,54 @@ def run_friend_age_ranking_report(spark: SparkSession, friends_path: str | DataF
     return counts
 
 
+def run_read_friend_list_lines(spark: SparkSession, input_path: str, output_path: str) -> dict:
+    """Parse a friend-list upload into ``<out>/lists`` (Parquet), quarantine bad lines, count lines."""
+    lines = text.read_lines(spark, input_path)
+    counts = _quarantine(text.parse_friend_list_lines(lines), output_path)
+    write_table(friend_lists_from_lines(lines), f"{output_path}/lists")
+    return counts
+
+
+def run_read_profile_lines(spark: SparkSession, input_path: str, output_path: str) -> dict:
+    """Parse a profile upload into ``<out>/profiles`` (Parquet), quarantine bad lines, count lines."""
+    lines = text.read_lines(spark, input_path)
+    counts = _quarantine(text.parse_profile_lines(lines), output_path)
+    write_table(profiles_from_lines(lines), f"{output_path}/profiles")
+    return counts
+
+
+def run_upsert_friend_lists(spark: SparkSession, stored_path: str, upload_path: str, output_path: str) -> dict:
+    """Merge a friend-list upload into a stored friend-list table, writing ``<out>/friend_lists``.
+
+    Only accepted lines are merged; a rerun with the same inputs writes the same table.
+    """
+    lines = text.read_lines(spark, upload_path)
+    counts = _quarantine(text.parse_friend_list_lines(lines), output_path)
+    merged = merge_friend_lists(spark.read.parquet(stored_path), friend_lists_from_lines(lines))
+    write_table(merged, f"{output_path}/friend_lists")
+    return counts
+
+
+def run_upsert_profiles(spark: SparkSession, stored_path: str, upload_path: str, output_path: str) -> dict:
+    """Merge a profile upload into a stored profile table, writing ``<out>/user_profiles``."""
+    lines = text.read_lines(spark, upload_path)
+    counts = _quarantine(text.parse_profile_lines(lines), output_path)
+    merged = profiles.upsert_profiles(spark.read.parquet(stored_path), profiles_from_lines(lines))
+    write_table(merged, f"{output_path}/user_profiles")
+    return counts
+
+
+def run_apply_profile_updates(spark: SparkSession, stored_path: str, updates_path: str, output_path: str) -> None:
+    """Apply a profile change feed to a stored profile table, writing ``<out>/user_profiles``."""
+    result = profiles.apply_profile_updates(spark.read.parquet(stored_path), spark.read.parquet(updates_path))
+    write_table(result, f"{output_path}/user_profiles")
+
+
+def run_profile_history(spark: SparkSession, updates_path: str, output_path: str) -> None:
+    """Write the versioned profile history of a change feed to ``<out>/profile_history``."""
+    write_table(profiles.profile_history(spark.read.parquet(updates_path)), f"{output_path}/profile_history")
+
+
 # --- named queries over the uploaded-lines tables -------------------------------------------
 
 def most_requested_upload_pair(spark: SparkSession, folder: str) -> tuple[int, int]:
@@ -376,6 +424,16 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("friends"); p.add_argument("profiles"); p.add_argument("output")
     p.add_argument("--as-of", default=None); p.add_argument("--k", type=int, default=10)
     p.add_argument("--stage2-only", action="store_true")
+    for job, help_text in [("read-friend-lists", "parse a friend-list upload"), ("read-profiles", "parse a profile upload")]:
+        p = sub.add_parser(job, help=help_text)
+        p.add_argument("input"); p.add_argument("output")
+    for job, help_text in [("upsert-friend-lists", "merge an upload into stored friend lists"),
+                           ("upsert-profiles", "merge an upload into stored profiles"),
+                           ("apply-profile-updates", "apply a change feed to stored profiles")]:
+        p = sub.add_parser(job, help=help_text)
+        p.add_argument("stored"); p.add_argument("upload"); p.add_argument("output")
+    p = sub.add_parser("profile-history", help="versioned history of a profile change feed")
+    p.add_argument("updates"); p.add_argument("output")
     args = parser.parse_args(argv)
     from amicus.session import get_session
     spark = get_session(f"amicus-{args.job}")
@@ -385,6 +443,20 @@ def main(argv: list[str] | None = None) -> None:
         counts = run_pair_mutual_friends_report(spark, args.input, args.output, args.a, args.b)
     elif args.job == "pair-friend-profiles":
         counts = run_pair_friend_profiles_report(spark, args.friends, args.profiles, args.output, args.a, args.b)
+    elif args.job == "read-friend-lists":
+        counts = run_read_friend_list_lines(spark, args.input, args.output)
+    elif args.job == "read-profiles":
+        counts = run_read_profile_lines(spark, args.input, args.output)
+    elif args.job == "upsert-friend-lists":
+        counts = run_upsert_friend_lists(spark, args.stored, args.upload, args.output)
+    elif args.job == "upsert-profiles":
+        counts = run_upsert_profiles(spark, args.stored, args.upload, args.output)
+    elif args.job == "apply-profile-updates":
+        run_apply_profile_updates(spark, args.stored, args.upload, args.output)
+        counts = {}
+    elif args.job == "profile-history":
+        run_profile_history(spark, args.updates, args.output)
+        counts = {}
     elif args.stage2_only:
         run_friend_age_ranking_stage2(spark, args.profiles, args.output, args.k)
         counts = {}

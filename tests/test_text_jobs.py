@@ -96,3 +96,20 @@ def test_profile_and_ranking_jobs(spark, scratch):
     shutil.rmtree(f"{rank_out}/job2")
     text_jobs.run_friend_age_ranking_stage2(spark, profiles, rank_out)
     assert _read_report(f"{rank_out}/job2")[0] == "1,3 Fir St,Waco,TX,101\t"
+
+
+def test_reader_and_upsert_jobs_write_tables(spark, data_dir, scratch):
+    src = os.path.join(scratch, "upload.txt")
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("1\t2,3\n1\t4\n7\tq\n\n")
+    counts = text_jobs.run_read_friend_list_lines(spark, src, os.path.join(scratch, "read"))
+    assert counts == {"read": 4, "accepted": 2, "skipped": 1, "rejected": 1}
+    assert rows(spark.read.parquet(os.path.join(scratch, "read", "lists"))) == rows([(1, [2, 3, 4])])
+    stored = os.path.join(scratch, "stored")
+    spark.createDataFrame([(1, [9]), (2, [1, None]), (3, None)], "user_id BIGINT, friends ARRAY<BIGINT>") \
+        .write.parquet(stored)
+    for run in ("first", "again"):
+        text_jobs.run_upsert_friend_lists(spark, stored, src, os.path.join(scratch, run))
+    first = rows(spark.read.parquet(os.path.join(scratch, "first", "friend_lists")))
+    assert first == rows([(1, [2, 3, 4]), (2, [1]), (3, [])])
+    assert first == rows(spark.read.parquet(os.path.join(scratch, "again", "friend_lists")))
