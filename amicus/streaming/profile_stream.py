@@ -45,3 +45,34 @@ def compact(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
     """Write the merged profile table as a new standalone table and read it back."""
     table.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def profile_history_stream(spark: SparkSession, updates_stream: DataFrame, work_dir: str) -> DataFrame:
+    """Maintain the versioned profile history as edits stream in.
+
+    Each batch rebuilds the history of only the members it edits, from all of their recorded
+    edits, which closes their previously open version (or slots a late edit into place); the
+    rest of the table is carried over. One table version is kept per batch, so a replayed batch
+    rewrites its own version and a restart resumes from the last committed one.
+    """
+    from amicus.operators.profiles import profile_history
+    from amicus.streaming.ledger import Versions
+    edits = Ledger(spark, f"{work_dir}/edits")
+    history = Versions(spark, f"{work_dir}/history")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        edits.write(batch, batch_id)
+        touched = batch.select("user_id").distinct()
+        rebuilt = profile_history(edits.read(before=batch_id + 1).join(touched, "user_id", "left_semi"))
+        previous = history.latest_before(batch_id)
+        if previous is None:
+            table = rebuilt
+        else:
+            table = history.read(previous).join(touched, "user_id", "left_anti").unionByName(rebuilt)
+        history.write(table.select(*rebuilt.columns), batch_id)
+
+    run_stream(updates_stream, handle, f"{work_dir}/checkpoint")
+    versions = history.committed()
+    if not versions:
+        return None
+    return history.read(versions[-1])

@@ -80,3 +80,16 @@ def test_incremental_mutual_friends_match_full_recompute(spark, data_dir, scratc
     result = event_streams.mutual_friends_after_events(
         spark, lists, read_table_stream(spark, land, "friend_events", 1), work)
     assert rows(result) == rows(ev.mutual_friends_in(ev.current_friendships(lists, events)))
+
+
+def test_profile_history_stream_equals_batch_history(spark, data_dir, scratch):
+    updates = read_table(spark, f"{data_dir}/odd", "profile_updates")
+    staged = _land_in_parts(spark, updates, scratch, "profile_updates", "received_at", 3)
+    land = os.path.join(scratch, "landing")
+    work = os.path.join(scratch, "history")
+    for i in range(2):
+        _publish(staged[i], land, "profile_updates", i)
+    profile_stream.profile_history_stream(spark, read_table_stream(spark, land, "profile_updates", 1), work)
+    _publish(staged[2], land, "profile_updates", 2)
+    result = profile_stream.profile_history_stream(spark, read_table_stream(spark, land, "profile_updates", 1), work)
+    assert rows(result) == rows(prof.profile_history(updates))
