@@ -36,3 +36,8 @@ def test_top_k_is_bounded(spark, data_dir):
     scores = ages.max_friend_age(read_table(spark, folder, "friend_lists"), read_table(spark, folder, "user_profiles"), "2020-01-01")
     top = ages.top_users_by_friend_age(scores, read_table(spark, folder, "user_profiles"))
     assert "TakeOrderedAndProject" in _plan(top)
+
+
+@pytest.mark.parametrize("fn", [profile_queries.top_users_by_friend_age_per_state, graph_algorithms.friend_recommendations])
+def test_top_k_per_group_limits_before_the_shuffle(spark, data_dir, fn):
+    assert "WindowGroupLimit" in _plan(fn(spark, f"{data_dir}/sf0.001"))
