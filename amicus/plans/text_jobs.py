@@ -259,18 +259,24 @@ def friend_age_ranking_lines(scores: DataFrame, profile_lines: DataFrame, k: int
 
 # --- batch jobs -----------------------------------------------------------------------------
 
-def _quarantine(parsed: DataFrame, out: str) -> dict:
+def _quarantine(parsed: DataFrame, out: str, strict: bool = False) -> dict:
     parsed = parsed.persist()
+    if strict:
+        text.require_numeric_ids(parsed)
     text.rejected_lines(parsed).write.mode("errorifexists").parquet(f"{out}/rejected")
     counts = text.line_counts(parsed).first().asDict()
     parsed.unpersist()
     return counts
 
 
-def run_mutual_friends_report(spark: SparkSession, input_path: str, output_path: str) -> dict:
-    """Read friend-list text, quarantine bad lines, write the all-pairs report ordered by pair."""
+def run_mutual_friends_report(spark: SparkSession, input_path: str, output_path: str,
+                              strict: bool = False) -> dict:
+    """Read friend-list text, quarantine bad lines, write the all-pairs report ordered by pair.
+
+    With ``strict`` a line with a non-numeric id fails the job instead of being quarantined.
+    """
     lines = text.read_lines(spark, input_path)
-    counts = _quarantine(text.parse_friend_list_lines(lines), output_path)
+    counts = _quarantine(text.parse_friend_list_lines(lines), output_path, strict)
     sinks.write_lines(mutual_friends_report(lines), f"{output_path}/report", ["user_a", "user_b"])
     return counts
 
@@ -415,6 +421,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="job", required=True)
     p = sub.add_parser("mutual-friends", help="all-pairs mutual-friends report")
     p.add_argument("input"); p.add_argument("output")
+    p.add_argument("--strict", action="store_true", help="fail on non-numeric ids instead of quarantining")
     p = sub.add_parser("pair-mutual-friends", help="mutual friends of one pair")
     p.add_argument("input"); p.add_argument("output"); p.add_argument("a", type=int); p.add_argument("b", type=int)
     p = sub.add_parser("pair-friend-profiles", help="profiles of one pair's mutual friends")
@@ -438,7 +445,7 @@ def main(argv: list[str] | None = None) -> None:
     from amicus.session import get_session
     spark = get_session(f"amicus-{args.job}")
     if args.job == "mutual-friends":
-        counts = run_mutual_friends_report(spark, args.input, args.output)
+        counts = run_mutual_friends_report(spark, args.input, args.output, args.strict)
     elif args.job == "pair-mutual-friends":
         counts = run_pair_mutual_friends_report(spark, args.input, args.output, args.a, args.b)
     elif args.job == "pair-friend-profiles":

@@ -110,3 +110,16 @@ def accepted_profiles(parsed: DataFrame) -> DataFrame:
               .groupBy("user_id")
               .agg(F.max_by(F.struct(*cols), F.col("line_no")).alias("p")))
     return latest.select("user_id", *[F.col(f"p.{c}").alias(c) for c in cols])
+
+
+class RejectedLinesError(ValueError):
+    """Raised in strict mode when an upload holds lines with ids that are not numbers."""
+
+
+def require_numeric_ids(parsed: DataFrame) -> DataFrame:
+    """Strict mode: fail when any line was rejected for a bad id (lines with the wrong field
+    count are still skipped). One count over the parsed lines is the only action."""
+    bad = parsed.where(F.col("reason") == BAD_ID).count()
+    if bad:
+        raise RejectedLinesError(f"{bad} upload lines hold ids that are not decimal BIGINT values")
+    return parsed

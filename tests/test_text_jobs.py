@@ -113,3 +113,11 @@ def test_reader_and_upsert_jobs_write_tables(spark, data_dir, scratch):
     first = rows(spark.read.parquet(os.path.join(scratch, "first", "friend_lists")))
     assert first == rows([(1, [2, 3, 4]), (2, [1]), (3, [])])
     assert first == rows(spark.read.parquet(os.path.join(scratch, "again", "friend_lists")))
+
+
+def test_strict_mode_fails_on_bad_ids(spark, scratch):
+    src = os.path.join(scratch, "friends.txt")
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("1\t2\n2\t1\n3\t1x\n")
+    with pytest.raises(text.RejectedLinesError):
+        text_jobs.run_mutual_friends_report(spark, src, os.path.join(scratch, "strict"), strict=True)
