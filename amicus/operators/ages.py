@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amicus.functions.columns import norm_state
-from amicus.operators.graph import friend_edges, listed_ids
+from amicus.operators.graph import both_directions, friend_edges, listed_ids
 from amicus.operators.profiles import current_profiles, member_ages
 from amicus.operators.ranking import rank_top, rank_within
 
@@ -123,7 +123,6 @@ def state_friendship_matrix(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 def same_city_friend_share(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per member with a known home: friends, friends with a known home, and those in the
     same city and state."""
-    from amicus.operators.graph import both_directions
     cur = current_profiles(profiles.select("user_id", "city", "state", "line_no"))
     city, state = F.lower(F.trim("city")), F.lower(F.trim("state"))
     homes = cur.select("user_id", F.when((city != "") & (state != ""), F.struct(city.alias("c"), state.alias("s"))).alias("home"))

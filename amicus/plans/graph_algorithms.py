@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amicus.operators import algorithms, sketches, triangles
+from amicus.operators import algorithms, prediction, sketches, triangles
 from amicus.operators.graph import friend_degrees, friend_pairs
 from amicus.plans.common import REPORT_AS_OF, best_connected_member
 from amicus.plans.graph_queries import DEGREES_CTE, EDGES_CTE, PAIRS_CTE
@@ -170,14 +170,12 @@ def approx_triangle_count(spark: SparkSession, folder: str, sample_fraction: flo
 
 def friendship_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Non-friend pairs two steps apart, scored by a model of later add events."""
-    from amicus.operators.prediction import friendship_prediction as predict
-    scored, _ = predict(read_table(spark, folder, "friend_lists"), read_table(spark, folder, "friend_events"),
+    scored, _ = prediction.friendship_prediction(read_table(spark, folder, "friend_lists"), read_table(spark, folder, "friend_events"),
                         read_table(spark, folder, "user_profiles"), as_of=REPORT_AS_OF)
     return scored
 
 
 def birth_year_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated birth years for members whose birth date cannot be read."""
-    from amicus.operators.prediction import birth_year_estimates as estimate
-    estimates, _ = estimate(read_table(spark, folder, "friend_lists"), read_table(spark, folder, "user_profiles"))
+    estimates, _ = prediction.birth_year_estimates(read_table(spark, folder, "friend_lists"), read_table(spark, folder, "user_profiles"))
     return estimates

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amicus.operators import events as ev
-from amicus.operators.graph import friend_edges, friendships
-from amicus.streaming.ledger import Ledger, new_rows, run_stream
+from amicus.operators.graph import both_directions, friend_edges, friendships, list_sizes
+from amicus.operators.mutual import collect_mutual, common_ids
+from amicus.operators.ranking import rank_within
+from amicus.streaming.ledger import Ledger, Versions, new_rows, run_stream
 
 
 def _ledgers(spark: SparkSession, work_dir: str) -> tuple[Ledger, Ledger, str]:
@@ -69,7 +71,6 @@ def top_followed_daily(spark: SparkSession, stream: DataFrame, work_dir: str, k:
 
     Per-batch counts are kept in full (not per-batch top lists), so merging them is exact.
     """
-    from amicus.operators.ranking import rank_within
     parts = _counting_job(spark, stream, work_dir, ev.daily_add_counts)
     totals = parts.read().groupBy("day", "friend_id").agg(F.sum("adds").cast("bigint").alias("adds"))
     return rank_within(totals, ["day"], [F.desc("adds"), F.asc("friend_id")], k) \
@@ -111,8 +112,6 @@ def refresh_mutual_friends(previous_pairs: DataFrame, previous_mutual: DataFrame
     A pair's common friends change only when one of its two members gains or loses a friend, so
     rows of untouched pairs are carried over from ``previous_mutual``.
     """
-    from amicus.operators.graph import both_directions, list_sizes
-    from amicus.operators.mutual import collect_mutual, common_ids
     keys = ["user_a", "user_b"]
     changed = (previous_pairs.withColumn("_was", F.lit(True))
                .join(pairs_now.withColumn("_is", F.lit(True)), keys, "full_outer")
@@ -137,7 +136,6 @@ def mutual_friends_after_events(spark: SparkSession, friend_lists: DataFrame, st
     decisions, and one version of the friendship set and mutual-friends table per batch. Each
     batch refreshes only the pairs touching members whose friendships changed.
     """
-    from amicus.streaming.ledger import Versions
     seen, decisions, checkpoint = _ledgers(spark, work_dir)
     pairs_v, mutual_v = Versions(spark, f"{work_dir}/pairs"), Versions(spark, f"{work_dir}/mutual")
     if not pairs_v.committed():

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amicus.operators.profiles import current_profiles, decisive_edits, merge_edits
+from amicus.operators.profiles import current_profiles, decisive_edits, merge_edits, profile_history
 from amicus.sources.tables import PROFILE_FIELDS
-from amicus.streaming.ledger import Ledger, run_stream
+from amicus.streaming.ledger import Ledger, Versions, run_stream
 
 
 def merged_edits(edits: DataFrame) -> DataFrame:
@@ -55,8 +55,6 @@ def profile_history_stream(spark: SparkSession, updates_stream: DataFrame, work_
     rest of the table is carried over. One table version is kept per batch, so a replayed batch
     rewrites its own version and a restart resumes from the last committed one.
     """
-    from amicus.operators.profiles import profile_history
-    from amicus.streaming.ledger import Versions
     edits = Ledger(spark, f"{work_dir}/edits")
     history = Versions(spark, f"{work_dir}/history")
 

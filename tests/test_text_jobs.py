@@ -61,6 +61,7 @@ def _read_report(path):
 def test_report_jobs_write_exact_lines(spark, scratch):
     src = os.path.join(scratch, "friends.txt")
     with open(src, "w", encoding="utf-8") as fh:
+        # Made-up upload with one malformed line and one corrupted id.
         fh.write("1\t2,3,4,5\n2\t1,3,6,5\n4\t1,3,6,5\nbad line\n9\tx\n")
     out = os.path.join(scratch, "out")
     counts = text_jobs.run_mutual_friends_report(spark, src, out)
@@ -101,6 +102,7 @@ def test_profile_and_ranking_jobs(spark, scratch):
 def test_reader_and_upsert_jobs_write_tables(spark, data_dir, scratch):
     src = os.path.join(scratch, "upload.txt")
     with open(src, "w", encoding="utf-8") as fh:
+        # Made-up upload: a member over two lines, a bad id and an empty line.
         fh.write("1\t2,3\n1\t4\n7\tq\n\n")
     counts = text_jobs.run_read_friend_list_lines(spark, src, os.path.join(scratch, "read"))
     assert counts == {"read": 4, "accepted": 2, "skipped": 1, "rejected": 1}
@@ -118,6 +120,7 @@ def test_reader_and_upsert_jobs_write_tables(spark, data_dir, scratch):
 def test_strict_mode_fails_on_bad_ids(spark, scratch):
     src = os.path.join(scratch, "friends.txt")
     with open(src, "w", encoding="utf-8") as fh:
+        # Made-up upload whose last line carries a corrupted id.
         fh.write("1\t2\n2\t1\n3\t1x\n")
     with pytest.raises(text.RejectedLinesError):
         text_jobs.run_mutual_friends_report(spark, src, os.path.join(scratch, "strict"), strict=True)
