@@ -70,18 +70,25 @@ def profile_quality_report(profiles: DataFrame) -> DataFrame:
         f"stack({len(PROFILE_FIELDS)}, {parts}) AS (field, profiles, nulls, blanks, padded, unreadable)")
 
 
+def first_edit_deliveries(updates: DataFrame) -> DataFrame:
+    """One row per ``update_id``: the delivery with the earliest ``received_at``."""
+    rest = [c for c in updates.columns if c != "update_id"]
+    first = updates.groupBy("update_id").agg(F.min_by(F.struct(*rest), F.col("received_at")).alias("d"))
+    return first.select("update_id", *[F.col(f"d.{c}").alias(c) for c in rest])
+
+
 def profile_edits(updates: DataFrame) -> DataFrame:
-    """Edits with a recognised op, normalised to ``upsert``/``delete``. Redeliveries remain."""
+    """One row per edit (its earliest delivery) with a recognised op, normalised to
+    ``upsert``/``delete``."""
     kind = event_kind("op")
-    return (updates.withColumn("op", kind).where(F.col("op").isin(UPSERT, DELETE)))
+    return first_edit_deliveries(updates).withColumn("op", kind).where(F.col("op").isin(UPSERT, DELETE))
 
 
 def decisive_edits(updates: DataFrame) -> DataFrame:
     """Per member, the edit with the latest ``updated_at`` (ties: larger ``update_id``).
 
-    A maximum is idempotent, so redelivered copies of an edit need no de-duplication, and the
-    result does not depend on arrival order. Partial aggregation reduces a busy member's edits
-    map-side.
+    The result does not depend on arrival order; partial aggregation reduces a busy member's
+    edits map-side.
     """
     cols = ["op"] + PROFILE_FIELDS + ["updated_at", "update_id"]
     best = (profile_edits(updates).groupBy("user_id")
@@ -115,13 +122,10 @@ def apply_profile_updates(profiles: DataFrame, updates: DataFrame) -> DataFrame:
 def profile_history(updates: DataFrame) -> DataFrame:
     """One version per upsert edit with ``[valid_from, valid_to)``; deletes close versions.
 
-    Copies of an edit are merged first; the next edit of the same member in
-    ``(updated_at, update_id)`` order closes each version.
+    Deliveries of an edit are merged first (the earliest counts); the next edit of the same
+    member in ``(updated_at, update_id)`` order closes each version.
     """
-    edits = (profile_edits(updates).groupBy("update_id")
-             .agg(F.min_by(F.struct(*(["user_id", "op"] + PROFILE_FIELDS + ["updated_at"])),
-                           F.col("received_at")).alias("e"))
-             .select("update_id", "e.*"))
+    edits = profile_edits(updates)
     w = Window.partitionBy("user_id").orderBy("updated_at", "update_id")
     return (edits.withColumn("valid_to", F.lead("updated_at").over(w))
             .where(F.col("op") == UPSERT)

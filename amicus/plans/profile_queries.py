@@ -165,10 +165,12 @@ FROM long GROUP BY field
 APPLY_PROFILE_UPDATES_SQL = f"""
 WITH {CURRENT_CTE},
 edits AS (
-  SELECT *, lower(trim(op)) AS kind FROM profile_updates WHERE lower(trim(op)) IN ('upsert', 'delete')
+  SELECT *, lower(trim(op)) AS kind FROM profile_updates
+  QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY received_at) = 1
 ),
 decisive AS (
-  SELECT * FROM edits QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, update_id DESC) = 1
+  SELECT * FROM edits WHERE kind IN ('upsert', 'delete')
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, update_id DESC) = 1
 )
 SELECT c.user_id, c.first_name, c.last_name, c.address, c.city, c.state, c.zipcode, c.country, c.username, c.dob,
        NULL::TIMESTAMP AS updated_at
@@ -179,11 +181,11 @@ FROM decisive WHERE kind = 'upsert'
 """
 
 PROFILE_HISTORY_SQL = """
-WITH edits AS (
-  SELECT DISTINCT ON (update_id) *, lower(trim(op)) AS kind
-  FROM profile_updates WHERE lower(trim(op)) IN ('upsert', 'delete')
-  ORDER BY update_id, received_at
+WITH firsts AS (
+  SELECT *, lower(trim(op)) AS kind FROM profile_updates
+  QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY received_at) = 1
 ),
+edits AS (SELECT * FROM firsts WHERE kind IN ('upsert', 'delete')),
 versions AS (
   SELECT *, lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at, update_id) AS valid_to FROM edits
 )
