@@ -2,7 +2,7 @@
 (ten comma-separated fields, no header, no quoting).
 
 Both parsers are single projections over ``(line_no, line)`` rows, so they run map-side in one
-pass and every line gets exactly one verdict: accepted, or rejected with a reason.
+pass and every line gets exactly one outcome: accepted, or rejected with a reason.
 ``field_count`` marks a line with the wrong number of fields (such lines are skipped),
 ``bad_id`` one whose member ids are not decimal numbers that fit a BIGINT.
 """

@@ -1,4 +1,4 @@
-"""Text uploads: line verdicts, report bytes, and the jobs' folder handling."""
+"""Text uploads: line outcomes, report bytes, and the jobs' folder handling."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def lines(spark, data):
     return spark.createDataFrame(list(enumerate(data, start=1)), LINES)
 
 
-def test_friend_line_verdicts(spark):
+def test_friend_line_outcomes(spark):
     # Made-up upload lines covering each malformation.
     upload = lines(spark, [
         "1\t2,3", "", "7", "8\t", "1\t2\t3", "2\t1, 3,,", "3\t01,2,", "4\tx,1", "5\t,",
@@ -32,7 +32,7 @@ def test_friend_line_verdicts(spark):
     assert rows(text.line_counts(parsed)) == [(12, 6, 4, 2)]
 
 
-def test_profile_line_verdicts(spark):
+def test_profile_line_outcomes(spark):
     # Made-up profile lines: nine fields, an address with a comma, an empty date, a letter id.
     upload = lines(spark, [
         "1,Ann,Lee,1 Oak St,Dallas,TX,07501,US,al,1/2/1990",
