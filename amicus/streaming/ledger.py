@@ -38,18 +38,21 @@ class Ledger:
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-               timeout_seconds: float | None = None) -> None:
+               timeout_seconds: float | None = None, processing_time: str | None = None):
     """Process everything available in ``stream`` batch by batch, then stop.
 
     Progress lives in ``checkpoint``; running again resumes after the last committed batch.
-    For a long-running service, start the same query with a processing-time trigger instead.
+    With ``processing_time`` (such as ``"1 minute"``) the query instead keeps running as a
+    service, starting a batch at that interval, and the running query is returned.
     """
-    query = (stream.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination(timeout_seconds)
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def new_rows(batch_rows: DataFrame, seen: Ledger, batch_id: int, key: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tests.helpers import rows
 
 def _land_in_parts(spark, df, folder, name, order_col, parts):
     """Write ``df`` as ``parts`` files in arrival order, returning the file paths."""
-    ordered = df.withColumn("_pos", F.row_number().over(Window.orderBy(order_col, "received_at")))
+    ordered = df.withColumn("_pos", F.row_number().over(Window.orderBy(order_col, df.columns[0])))
     total = ordered.count()
     paths = []
     for i in range(parts):
@@ -93,3 +93,20 @@ def test_profile_history_stream_equals_batch_history(spark, data_dir, scratch):
     _publish(staged[2], land, "profile_updates", 2)
     result = profile_stream.profile_history_stream(spark, read_table_stream(spark, land, "profile_updates", 1), work)
     assert rows(result) == rows(prof.profile_history(updates))
+
+
+def test_pair_requests_are_answered_once_across_restarts(spark, data_dir, scratch):
+    from amicus.operators.graph import friend_edges, list_sizes
+    from amicus.streaming import request_stream
+    folder = f"{data_dir}/odd"
+    lists = read_table(spark, folder, "friend_lists")
+    requests = read_table(spark, folder, "pair_requests")
+    staged = _land_in_parts(spark, requests, scratch, "pair_requests", "requested_at", 2)
+    land, work = os.path.join(scratch, "landing"), os.path.join(scratch, "answers")
+    _publish(staged[0], land, "pair_requests", 0)
+    request_stream.answer_request_stream(spark, lists, read_table_stream(spark, land, "pair_requests", 1), work)
+    _publish(staged[1], land, "pair_requests", 1)
+    answers = request_stream.answer_request_stream(spark, lists, read_table_stream(spark, land, "pair_requests", 1), work)
+    assert answers.groupBy("request_id").count().where("count > 1").count() == 0
+    edges = friend_edges(lists)
+    assert rows(answers) == rows(request_stream.answer_requests(requests, edges, list_sizes(edges)))
