@@ -41,3 +41,8 @@ def test_top_k_is_bounded(spark, data_dir):
 @pytest.mark.parametrize("fn", [profile_queries.top_users_by_friend_age_per_state, graph_algorithms.friend_recommendations])
 def test_top_k_per_group_limits_before_the_shuffle(spark, data_dir, fn):
     assert "WindowGroupLimit" in _plan(fn(spark, f"{data_dir}/sf0.001"))
+
+
+def test_profile_scan_reads_only_needed_columns(spark, data_dir):
+    plan = _plan(profile_queries.max_friend_age(spark, f"{data_dir}/sf0.001"))
+    assert "ReadSchema: struct<user_id:bigint,dob:string,line_no:bigint>" in plan
