@@ -135,3 +135,15 @@ def test_empty_input_gives_empty_results(spark):
     assert rows(triangles.triangle_count(graph.friend_pairs(fl))) == [(0,)]
     empty_schema = T.StructType(LISTS.fields)
     assert rows(graph.friend_degrees(spark.createDataFrame([(1, None)], empty_schema))) == [(1, 0, 0)]
+
+
+def test_row_order_and_partitioning_change_nothing(spark):
+    edges, adj = _random_symmetric(8, n=40, p=0.15)
+    data = [(u, sorted(v)) for u, v in adj.items() if v]
+    reference = rows(mutual.mutual_friends(lists(spark, data)))
+    shuffled = list(data)
+    random.Random(3).shuffle(shuffled)
+    for parts in (1, 7):
+        df = lists(spark, shuffled).repartition(parts)
+        assert rows(mutual.mutual_friends(df)) == reference
+        assert rows(mutual.mutual_friend_counts(df)) == rows(mutual.mutual_friend_counts(lists(spark, data)))
