@@ -3,10 +3,11 @@ and applying the profile change feed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amicus.functions.columns import age_years, birth_date, event_kind
+from amicus.operators.ranking import next_in_group
 from amicus.sources.tables import PROFILE_FIELDS
 
 UPSERT, DELETE = "upsert", "delete"
@@ -126,8 +127,7 @@ def profile_history(updates: DataFrame) -> DataFrame:
     member in ``(updated_at, update_id)`` order closes each version.
     """
     edits = profile_edits(updates)
-    w = Window.partitionBy("user_id").orderBy("updated_at", "update_id")
-    return (edits.withColumn("valid_to", F.lead("updated_at").over(w))
+    return (next_in_group(edits, "user_id", ["updated_at", "update_id"], "updated_at", "valid_to")
             .where(F.col("op") == UPSERT)
             .select("update_id", "user_id", *PROFILE_FIELDS,
                     F.col("updated_at").alias("valid_from"), "valid_to"))

@@ -26,3 +26,26 @@ def rank_within(df: DataFrame, partition: list[str], order: list[Column], k: int
     w = Window.partitionBy(*partition).orderBy(*order)
     return (df.withColumn("rank", F.row_number().over(w).cast("bigint"))
             .where(F.col("rank") <= k))
+
+
+def next_in_group(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out`` = ``value`` of the next row of the same ``key`` in ``order`` (null at the end).
+
+    A plain ``lead`` over ``partitionBy(key)`` sorts each key in one task, so a key holding a
+    third of the rows would hold a third of the work. Here rows are range-partitioned by
+    ``(key, *order)``, which splits a hot key over many partitions; ``lead`` runs within each
+    (partition, key) piece, and the last row of a piece takes the first value of the key's
+    next piece. The piece table has at most one row per key plus one per partition boundary.
+    """
+    from amicus.session import materialize
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = materialize(df.repartitionByRange(parts, key, *order)
+                         .withColumn("_piece", F.spark_partition_id()))
+    within = Window.partitionBy("_piece", key).orderBy(*order)
+    local = pieces.withColumn(out, F.lead(value).over(within))
+    firsts = (pieces.groupBy(key, "_piece")
+              .agg(F.min_by(F.col(value), F.struct(*order)).alias("_first")))
+    following = firsts.withColumn("_next_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_piece")))
+    patched = local.join(following.select(key, "_piece", "_next_first"), [key, "_piece"], "left")
+    return patched.withColumn(out, F.coalesce(F.col(out), F.col("_next_first"))).drop("_piece", "_next_first")
