@@ -44,7 +44,12 @@ after AS (
   SELECT user_a, user_b FROM decided WHERE is_friend
 )"""
 
-FRIEND_EVENT_DEDUP_SQL = f"WITH {FIRST_DELIVERY_CTE} SELECT * FROM firsts"
+FRIEND_EVENT_DEDUP_SQL = f"""
+WITH {FIRST_DELIVERY_CTE}
+SELECT event_id, user_id, friend_id, event_type, channel,
+       event_time AT TIME ZONE 'UTC' AS event_time, received_at AT TIME ZONE 'UTC' AS received_at
+FROM firsts
+"""
 
 CURRENT_FRIENDSHIPS_FROM_EVENTS_SQL = f"WITH {AFTER_EVENTS_CTE} SELECT user_a, user_b FROM after"
 
@@ -58,7 +63,7 @@ GROUP BY p.user_a, p.user_b
 
 NEW_FRIENDSHIPS_PER_HOUR_SQL = f"""
 WITH {KEPT_CTE}
-SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
+SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AS window_start,
        count(*) FILTER (WHERE kind = 'add')::BIGINT AS adds,
        count(*) FILTER (WHERE kind = 'remove')::BIGINT AS removes
 FROM kept GROUP BY 1
@@ -82,7 +87,8 @@ FROM c QUALIFY rank <= 10
 
 LATE_FRIEND_EVENTS_SQL = f"""
 WITH {FIRST_DELIVERY_CTE}
-SELECT event_id, event_time, received_at, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay_seconds
+SELECT event_id, event_time AT TIME ZONE 'UTC' AS event_time, received_at AT TIME ZONE 'UTC' AS received_at,
+       (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay_seconds
 FROM firsts WHERE received_at > event_time + INTERVAL 1 HOUR
 """
 

@@ -176,7 +176,8 @@ SELECT c.user_id, c.first_name, c.last_name, c.address, c.city, c.state, c.zipco
        NULL::TIMESTAMP AS updated_at
 FROM cur c WHERE c.user_id NOT IN (SELECT user_id FROM decisive)
 UNION ALL
-SELECT user_id, first_name, last_name, address, city, state, zipcode, country, username, dob, updated_at
+SELECT user_id, first_name, last_name, address, city, state, zipcode, country, username, dob,
+       updated_at AT TIME ZONE 'UTC' AS updated_at
 FROM decisive WHERE kind = 'upsert'
 """
 
@@ -190,7 +191,7 @@ versions AS (
   SELECT *, lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at, update_id) AS valid_to FROM edits
 )
 SELECT update_id, user_id, first_name, last_name, address, city, state, zipcode, country, username, dob,
-       updated_at AS valid_from, valid_to
+       updated_at AT TIME ZONE 'UTC' AS valid_from, valid_to AT TIME ZONE 'UTC' AS valid_to
 FROM versions WHERE kind = 'upsert'
 """
 
