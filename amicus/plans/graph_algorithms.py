@@ -163,8 +163,12 @@ def approx_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.degree_quantiles(friend_degrees(read_table(spark, folder, "friend_lists")))
 
 
-def approx_triangle_count(spark: SparkSession, folder: str, sample_fraction: float = 1.0) -> DataFrame:
-    """Triangle estimate; exact at the default sampling fraction of 1."""
+def approx_triangle_count(spark: SparkSession, folder: str, sample_fraction: float = 1.0,
+                          colours: int = 1) -> DataFrame:
+    """Triangle estimate: colour sampling with ``colours`` > 1, edge sampling with
+    ``sample_fraction`` < 1, and an exact count at the defaults."""
+    if colours > 1:
+        return sketches.colour_sampled_triangle_count(_pairs(spark, folder), colours)
     return sketches.approx_triangle_count(_pairs(spark, folder), sample_fraction)
 
 
