@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amicus.llm.chat import render_conversations
 from amicus.llm.encoding import tokenizer_path
 from amicus.llm.exact_dedup import exact_duplicates
 from amicus.llm.mixing import mix_sources, source_rates
 from amicus.llm.packing import pack, token_pieces
+from amicus.llm.quality import QualityModel, fit_quality, score_quality
 from amicus.llm.storage import documents
 from amicus.llm.token_counts import count_tokens
 from amicus.llm.token_files import read_documents, seek_table, write_token_files
@@ -19,6 +21,7 @@ SEQUENCE_TOKENS = 4096
 PACKING_END_ID = 1
 FILE_END_ID = 0
 TOKEN_LIMIT = 512
+GOOD_SCORE = 0.7
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +37,30 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack(pieces, SEQUENCE_TOKENS)
 
 
+def id_share(parts: int, doc_id: str = "doc_id") -> Column:
+    """One of ``parts`` equal shares that a document's id falls into, for held-out tests."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % parts, F.lit(0))
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> QualityModel:
+    """A quality model of all labelled documents but the held-out quarter."""
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    return fit_quality(docs, labels.where(id_share(4) != 2))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, and whether it is good enough to keep."""
+    docs = documents(spark, folder)
+    scored = score_quality(docs.select("doc_id", "text"), quality_model(spark, docs, folder))
+    return scored.select("doc_id", (id_share(4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Training text of the logged conversations that are not the beginning of a longer one."""
+    return render_conversations(spark.read.parquet(f"{folder.rstrip('/')}/conversations.parquet"))
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the copy of its text that stays, and how many there are."""
     return exact_duplicates(documents(spark, folder))
