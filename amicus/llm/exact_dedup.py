@@ -144,7 +144,7 @@ def read_entries(buckets: DataFrame) -> DataFrame:
                 with system.open_input_stream(name) as f:
                     yield from ipc.open_stream(f)
 
-    return buckets.select("path").repartition(F.col("path")).mapInArrow(read, _ENTRY)
+    return buckets.select("path").repartition(buckets.count(), "path").mapInArrow(read, _ENTRY)
 
 
 def resolve_buckets(buckets: DataFrame) -> DataFrame:
@@ -185,11 +185,11 @@ def resolve_buckets(buckets: DataFrame) -> DataFrame:
                         "keep_id": pa.array([keep[p] for p in own_places], pa.int64()),
                         "group_size": pa.array([size[p] for p in own_places], pa.int64())})
 
-    return buckets.select("path").repartition(F.col("path")) \
+    return buckets.select("path").repartition(max(1, buckets.count())) \
         .mapInArrow(own, "members array<long>, text_sha256 string, keep_id long, group_size long")
 
 
-def exact_duplicates(docs: DataFrame, bucket_bytes: int = 64 << 20, first_bits: int = 5,
+def exact_duplicates(docs: DataFrame, bucket_bytes: int = 64 << 20, first_bits: int | None = None,
                      memory_bytes: int = 32 << 20, key_bits: int = 64,
                      doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` for every row.
@@ -200,7 +200,11 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = 64 << 20, first_bits:
     Other columns are ignored.
 
     Buckets hold up to ``bucket_bytes``; one whose entries share a single key is not split further.
+    The directory starts as deep as the size of all texts suggests, unless ``first_bits`` is given.
     """
+    if first_bits is None:
+        size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+        first_bits = min(key_bits, max(0, (2 * size // bucket_bytes).bit_length()))
     folder = new_work_dir(docs.sparkSession, "index")
     entries, bits, leaves = collapse_copies(docs, key_bits, memory_bytes, doc_id, text), first_bits, []
     while True:
