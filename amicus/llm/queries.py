@@ -11,7 +11,7 @@ from amicus.llm.exact_dedup import exact_duplicates
 from amicus.llm.mixing import mix_sources, source_rates
 from amicus.llm.packing import pack, token_pieces
 from amicus.llm.quality import QualityModel, fit_quality, score_quality
-from amicus.llm.storage import documents
+from amicus.llm.storage import documents, staged
 from amicus.llm.token_counts import count_tokens
 from amicus.llm.token_files import read_documents, seek_table, write_token_files
 from amicus.llm.topk import top_k
@@ -76,7 +76,7 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to token files, read them back, and return a checksum of each one's ids."""
     files = new_work_dir(spark, "token-files")
     write_token_files(documents(spark, folder), files, tokenizer_path("byte_bpe_50k.json"), FILE_END_ID)
-    return read_documents(seek_table(spark, files)).select(
+    return read_documents(staged(seek_table(spark, files), "seek-table")).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
