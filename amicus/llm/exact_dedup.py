@@ -224,7 +224,7 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = 64 << 20, first_bits:
 
 
 def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of a table with unique ids whose text no row with a smaller id has."""
+    """The rows of a table with unique ids whose text no smaller id has; rows without an id stay."""
     doc_id = options.get("doc_id", "doc_id")
     dropped = exact_duplicates(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias(doc_id))
     return docs.join(dropped, doc_id, "left_anti")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from amicus.llm.chat import render_conversations
 from amicus.llm.encoding import tokenizer_path
 from amicus.llm.exact_dedup import exact_duplicates
+from amicus.llm.language_model import score_texts
 from amicus.llm.mixing import mix_sources, source_rates
 from amicus.llm.packing import pack, token_pieces
 from amicus.llm.quality import QualityModel, fit_quality, score_quality
+from amicus.llm.similarity_join import similar_documents
 from amicus.llm.storage import documents, staged
 from amicus.llm.token_counts import count_tokens
 from amicus.llm.token_files import read_documents, seek_table, write_token_files
@@ -30,6 +32,16 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(docs, source_rates(docs), copy="copy")
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a language model of the other four fifths."""
+    return score_texts(documents(spark, folder), id_share(5) == 1)
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 85 % equal four-word shingles."""
+    return similar_documents(documents(spark, folder), words=4, percent=85)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4096 tokens."""
     pieces = token_pieces(documents(spark, folder), tokenizer_path("word_bpe_49k.json"),
