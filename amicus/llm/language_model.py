@@ -30,6 +30,7 @@ CONTEXT_STRENGTH = 5.0
 PARENT_STRENGTH = 1.0
 END = np.uint64(0x656E64)  # the token after a text's last word
 _OWNER_WORDS = 250_000
+_OWNER_TOKENS = 8_000_000
 _CHUNK_TOKENS = 1 << 20
 _COUNTS = "owner int, words binary, runs binary, contexts binary, counts binary"
 
@@ -219,7 +220,7 @@ def train(docs: DataFrame) -> tuple[DataFrame, Totals]:
     # No more than 1 / CONTEXT_SHARE words can be that common.
     often = words.where(F.col("n") >= max(2, tokens * CONTEXT_SHARE)).select("word").collect()
     common = np.sort(np.array([r[0] for r in often], dtype=np.int64).view(np.uint64))
-    bits = max(0, int(vocabulary // _OWNER_WORDS).bit_length())
+    bits = int(max(vocabulary // _OWNER_WORDS, tokens // _OWNER_TOKENS)).bit_length()
     restaurants = staged(_restaurants(docs, common, bits), "restaurants")
     totals = Totals(int(tokens), int(vocabulary), bits, common, np.zeros(len(common) + 1))
     parallel = max(1 << bits, 1)

@@ -1,12 +1,14 @@
 """Near-duplicate documents: an exact Jaccard join on the word n-grams (shingles) of whole texts.
 
-Documents with equal shingle sets become one node. Nodes that can be similar at all must share one
-of their first shingles in an order that all agree on, with widely shared shingles last; these
-shared shingles gather nodes into groups. Within a group, shingles are hashed into ``GROUPS``
-counts, and these count vectors lie in an R-tree: the sum of coordinate-wise minima bounds the
-overlap of two nodes, and of a node with a whole branch, from above. Pairs that survive the bound are
-verified on their shingles. Only the connections between documents are asked for, so pairs that
-are already connected are passed over.
+Documents with equal shingle sets become one node. Shingles are hashed into ``GROUPS`` groups, and a
+node's counts per group are a point in an R-tree: the sum of coordinate-wise minima bounds
+the overlap of two nodes, and of a node with a whole branch, from above.
+
+Nodes that are similar must share one of their first shingles in an order that all agree on, with
+widely shared shingles last. Each set of nodes that meet at such a shingle is searched by its tree
+for pairs that the bound allows; these pairs connect nodes into groups. In each group the tree
+is searched again, and surviving pairs are verified on their shingles. Only the connections between
+documents are asked for, so pairs that are already connected are passed over.
 
 Groups beyond ``CELL_NODES`` nodes are worked on in blocks that share a few pivots; then what is not yet
 connected to a group's largest part is compared with everything else in it, again in blocks.
@@ -14,7 +16,7 @@ connected to a group's largest part is compared with everything else in it, agai
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,12 @@ from amicus.llm.storage import staged
 from amicus.llm.words import lower_words, mix, text_slices
 from amicus.operators.components import component_labels
 
-GROUPS = 128
+GROUPS = 256
 LEAF_NODES = 32
 CELL_NODES = 2000
 PIVOTS = 8
 # A shingle counts as widely shared when it is in this part of all documents.
-COMMON_SHARE = 0.002
+COMMON_SHARE = 0.0005
 _CHUNK_SHINGLES = 1 << 22
 _NODE = "node long, n_shingles long"
 
@@ -76,6 +78,13 @@ def _node_ids(value: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(np.diff(offsets) > 0, np.where(found == 0, 1, found), 0).astype(np.uint64)
 
 
+def group_counts(value: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many of each set's shingles fall into each group."""
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    cell = owner * GROUPS + (value >> np.uint64(56)).astype(np.int64)
+    return np.bincount(cell, minlength=(len(offsets) - 1) * GROUPS).reshape(-1, GROUPS).astype("<u4")
+
+
 def _sketch(docs: DataFrame, words: int) -> DataFrame:
     """Each row's node and set size, and beside them the shingles that a chunk of texts shares widely."""
 
@@ -88,7 +97,7 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
             often = n >= max(4, COMMON_SHARE * texts)
             return pa.RecordBatch.from_pydict({
                 "doc_id": pa.nulls(often.sum(), pa.int64()), "node": value[often].view(np.int64), "n_shingles": n[often],
-                "common": np.ones(often.sum(), dtype=bool)})
+                "common": np.ones(often.sum(), dtype=bool), "counts": pa.nulls(often.sum(), pa.binary())})
 
         for batch in batches:
             at = 0
@@ -98,48 +107,25 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
                 texts += len(rows)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).slice(at, len(rows)), "node": _node_ids(value, offsets).view(np.int64),
-                    "n_shingles": np.diff(offsets), "common": np.zeros(len(rows), dtype=bool)})
+                    "n_shingles": np.diff(offsets), "common": np.zeros(len(rows), dtype=bool),
+                    "counts": pa.array([x.tobytes() for x in group_counts(value, offsets)], pa.binary())})
                 at += len(rows)
                 if sum(map(len, pending)) > _CHUNK_SHINGLES:
                     yield common()
                     pending, texts = [], 0
         yield common()
 
-    return docs.mapInArrow(sketch, f"doc_id long, {_NODE}, common boolean")
+    return docs.mapInArrow(sketch, f"doc_id long, {_NODE}, common boolean, counts binary")
 
 
-def _shared_shingles(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Edges between nodes that share one of the shingles that similar nodes must share.
+def _meetings(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
+    """``meeting`` and ``node``: the sets of nodes that share one of the shingles similar nodes must share.
 
     Sets of n shingles with at least ``percent`` of their union in common share one of their first
-    n - ceil(n * percent / 100) + 1 in any common order. Edges lead to the smallest node of a shingle.
+    n - ceil(n * percent / 100) + 1 in any common order. Equal sets of nodes are one meeting.
     """
-    columns = "shingle long, node long, is_edge boolean"
-
-    def smallest(shingle: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.lexsort((node, shingle))
-        shingle, node = shingle[order], node[order]
-        first = np.ones(len(shingle), dtype=bool)
-        first[1:] = shingle[1:] != shingle[:-1]
-        return first, np.stack([shingle, node, node[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]])
-
-    def edges(found: np.ndarray) -> np.ndarray:
-        pairs = found[1:, found[1] != found[2]]
-        return np.unique(pairs, axis=1) if pairs.size else pairs
-
-    def batch_of(a: np.ndarray, b: np.ndarray, is_edge: bool) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"shingle": a, "node": b, "is_edge": np.full(len(a), is_edge)})
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[np.ndarray] = []
-
-        def told() -> Iterator[pa.RecordBatch]:
-            if pending:
-                first, found = smallest(*np.concatenate(pending, axis=1))
-                yield batch_of(found[0, first], found[1, first], False)
-                near = edges(found)
-                yield batch_of(near[0], near[1], True)
-
         for batch in batches:
             for rows in text_slices(batch.column(0), 2 << 20):
                 value, offsets = shingle_sets(rows, words)
@@ -147,103 +133,132 @@ def _shared_shingles(docs: DataFrame, words: int, percent: int, common: np.ndarr
                 owner = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, value), len(common) - 1)
-                    last = common[at] == value
-                    order = np.argsort(2 * owner + last, kind="stable")
-                    value = value[order]
+                    value = value[np.argsort(2 * owner + (common[at] == value), kind="stable")]
                 rank = np.arange(len(value)) - offsets[owner]
                 needed = sizes - -(-sizes * percent // 100) + 1
-                kept = rank < needed[owner]
-                pending.append(np.stack([value[kept].view(np.int64), nodes[owner[kept]]]))
-                if sum(x.shape[1] for x in pending) > _CHUNK_SHINGLES // 4:
-                    yield from told()
-                    pending = []
-        yield from told()
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, low = None, None
+                # Copies within the slice tell of their shingles once.
+                copy = np.ones(len(rows), dtype=bool)
+                copy[np.unique(nodes, return_index=True)[1]] = False
+                kept = (rank < needed[owner]) & ~copy[owner]
+                yield pa.RecordBatch.from_pydict({"meeting": value[kept].view(np.int64), "node": nodes[owner[kept]]})
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        waiting = [np.zeros((2, 0), dtype=np.int64)]  # rows of a shingle that may go on in the next batch
+
+        def told(rows: np.ndarray) -> pa.RecordBatch:
+            new = np.ones(rows.shape[1], dtype=bool)
+            new[1:] = (rows[:, 1:] != rows[:, :-1]).any(0)
+            shingle, node = rows[:, new]
+            starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])) if len(node) else node
+            sizes = np.diff(np.append(starts, len(node)))
+            who = mix(np.add.reduceat(mix(node.view(np.uint64)), starts) + sizes.astype(np.uint64)) \
+                if len(node) else node.view(np.uint64)
+            who, first = np.unique(who, return_index=True)
+            fresh = np.array([sizes[i] > 1 and w not in seen for w, i in zip(who.tolist(), first.tolist(), strict=True)],
+                             dtype=bool)
+            if len(seen) > 1 << 20:
+                seen.clear()
+            seen.update(who[fresh].tolist())
+            who, first = who[fresh], first[fresh]
+            rows_of = np.repeat(starts[first] - np.cumsum(sizes[first]) + sizes[first], sizes[first])
+            at = rows_of + np.arange(len(rows_of))
+            return pa.RecordBatch.from_pydict({
+                "meeting": np.repeat(who, sizes[first]).view(np.int64), "node": node[at]})
+
         for batch in batches:
-            shingle, node, is_edge = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            yield batch_of(shingle[is_edge], node[is_edge], True)
-            shingle, node = shingle[~is_edge], node[~is_edge]
-            if not len(shingle):
+            rows = np.stack([c.to_numpy() for c in batch.columns])
+            if not rows.shape[1]:
+                continue
+            if waiting[0].shape[1] and rows[0, -1] == waiting[0][0, 0]:
+                waiting.append(rows)
                 continue
-            _, found = smallest(shingle, node)
-            if shingle[0] == last:  # the shingle's smallest node came with an earlier batch
-                found[2, found[0] == last] = low
-            last, low = found[0, -1], found[2, -1]
-            near = edges(found)
-            yield batch_of(near[0], near[1], True)
+            last = int(np.searchsorted(rows[0], rows[0, -1]))
+            yield told(np.concatenate([*waiting, rows[:, :last]], axis=1))
+            waiting = [rows[:, last:]]
+        yield told(np.concatenate(waiting, axis=1))
 
-    found = docs.select("text").mapInArrow(prefixes, columns)
-    dealt = found.repartition("shingle").sortWithinPartitions("shingle", "node")
-    return dealt.mapInArrow(gather, columns).select(F.col("shingle").alias("a"), F.col("node").alias("b"))
+    columns = "meeting long, node long"
+    return docs.select("text").mapInArrow(prefixes, columns).repartition("meeting") \
+        .sortWithinPartitions("meeting", "node").mapInArrow(meet, columns).distinct()
 
 
-def similar_nodes(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets with each other, found through an R-tree of count vectors.
+def connecting_links(sizes: np.ndarray, points: np.ndarray, percent: int,
+                     overlap: Callable[[int, int], int] | None = None) -> list[tuple[int, int]]:
+    """Links that connect all similar sets with each other, found through an R-tree of group counts.
 
-    Two sets are similar when 100 * overlap >= ``percent`` * union. Of the links within a connected
-    part only as many are returned as connect it.
+    Two sets are similar when 100 * overlap >= ``percent`` * union; without ``overlap`` those that
+    the bound allows count as similar. Of the links within a connected part only as many are
+    returned as connect it.
     """
-    m = len(sets)
-    points = np.zeros((m, GROUPS), dtype=np.int32)
-    for i, x in enumerate(sets):
-        points[i] = np.bincount((x >> np.uint64(57)).astype(np.int64), minlength=GROUPS)
+    m = len(sizes)
     order = np.lexsort((*points.T[:4], sizes))
     sizes, points = sizes[order], points[order]
     leaves = np.arange(0, m, LEAF_NODES)
     corners = np.maximum.reduceat(points, leaves, axis=0)
-    leaf_low, leaf_high = sizes[leaves], sizes[np.minimum(leaves + LEAF_NODES, m) - 1]
+    leaf_low = sizes[leaves]
     part, links = np.arange(m), []
     for i in range(m):
         n = sizes[i]
-        # Only later sets, up to the largest that can be similar, and leaves whose corner allows the overlap.
-        possible = (leaves + LEAF_NODES > i + 1) & (leaf_low * percent <= n * 100)
-        possible[possible] = (100 + percent) * np.minimum(corners[possible], points[i]).sum(1) \
-            >= percent * (n + np.maximum(leaf_low[possible], n))
-        if not possible.any():
-            continue
-        near = (leaves[possible][:, None] + np.arange(LEAF_NODES)).ravel()
+        # Only later sets, up to the largest that can be similar, in leaves whose corner allows the overlap.
+        branch = np.flatnonzero((leaves + LEAF_NODES > i + 1) & (leaf_low * percent <= n * 100))
+        bound = np.minimum(corners[branch], points[i]).sum(1)
+        branch = branch[(100 + percent) * bound >= percent * (n + np.maximum(leaf_low[branch], n))]
+        near = (leaves[branch][:, None] + np.arange(LEAF_NODES)).ravel()
         near = near[(near > i) & (near < m)]
         near = near[part[near] != part[i]]
         bound = np.minimum(points[near], points[i]).sum(1)
         fits = (100 + percent) * bound >= percent * (n + sizes[near])
         near, bound = near[fits], bound[fits]
-        own = sets[order[i]]
         for j in near[np.argsort(-bound, kind="stable")].tolist():
             if part[j] == part[i]:
                 continue
-            other = sets[order[j]]
-            at = np.minimum(np.searchsorted(other, own), len(other) - 1)
-            overlap = int((other[at] == own).sum())
-            if 100 * overlap >= percent * (len(own) + len(other) - overlap):
-                links.append((int(order[i]), int(order[j])))
-                part[part == part[j]] = part[i]
+            if overlap:
+                shared = overlap(int(order[i]), int(order[j]))
+                if 100 * shared < percent * (n + sizes[j] - shared):
+                    continue
+            links.append((int(order[i]), int(order[j])))
+            part[part == part[j]] = part[i]
     return links
 
 
-def _links(cells: DataFrame, percent: int) -> DataFrame:
-    """Links within each cell; rows are ``cell``, ``node`` and its ``shingles``."""
+def _links(cells: DataFrame, percent: int, data: str) -> DataFrame:
+    """Links within each cell; ``data`` names the column with a node's ``shingles`` or only its ``counts``."""
+    verify = data == "shingles"
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def told(nodes: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-            found = similar_nodes(np.array([len(x) for x in sets]), sets, percent) if len(sets) > 1 else []
+        def told(nodes: list[int], found: list[bytes]) -> pa.RecordBatch:
+            if verify:
+                sets = [np.frombuffer(x, dtype=np.uint64) for x in found]
+                sizes = np.array([len(x) for x in sets])
+                points = group_counts(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
+            else:
+                points = np.frombuffer(b"".join(found), dtype="<u4").reshape(-1, GROUPS)
+                sizes = points.sum(1).astype(np.int64)
+
+            def overlap(i: int, j: int) -> int:
+                at = np.minimum(np.searchsorted(sets[j], sets[i]), len(sets[j]) - 1)
+                return int((sets[j][at] == sets[i]).sum())
+
+            links = connecting_links(sizes, points.astype(np.int64), percent, overlap if verify else None)
             return pa.RecordBatch.from_pydict({
-                "a": pa.array([nodes[i] for i, _ in found], pa.int64()),
-                "b": pa.array([nodes[j] for _, j in found], pa.int64())})
+                "a": pa.array([nodes[i] for i, _ in links], pa.int64()),
+                "b": pa.array([nodes[j] for _, j in links], pa.int64())})
 
-        current, nodes, sets = None, [], []
+        current, nodes, found = None, [], []
         for batch in batches:
-            for cell, node, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for cell, node, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if cell != current:
-                    yield told(nodes, sets)
-                    current, nodes, sets = cell, [], []
+                    if len(nodes) > 1:
+                        yield told(nodes, found)
+                    current, nodes, found = cell, [], []
                 if not nodes or nodes[-1] != node:
                     nodes.append(node)
-                    sets.append(np.frombuffer(data, dtype=np.uint64))
-        yield told(nodes, sets)
+                    found.append(content)
+        if len(nodes) > 1:
+            yield told(nodes, found)
 
-    return cells.select("cell", "node", "shingles").repartition("cell").sortWithinPartitions("cell", "node") \
+    return cells.select("cell", "node", data).repartition("cell").sortWithinPartitions("cell", "node") \
         .mapInArrow(link, "a long, b long")
 
 
@@ -269,7 +284,7 @@ def _group_links(nodes: DataFrame, percent: int, cell_nodes: int) -> DataFrame:
     sizes = staged(nodes.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > cell_nodes), "large-groups")
     large = not sizes.isEmpty()
     if not large:
-        return staged(_links(nodes.withColumn("cell", F.col("group")), percent), "links")
+        return staged(_links(nodes.withColumn("cell", F.col("group")), percent, "shingles"), "links")
     blocks = F.ceil(F.coalesce("size", F.lit(1)) / cell_nodes).cast("long")
     sized = nodes.join(sizes, "group", "left").withColumn("blocks", blocks)
     by_node = Window.partitionBy("group").orderBy("node")
@@ -279,7 +294,7 @@ def _group_links(nodes: DataFrame, percent: int, cell_nodes: int) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = sized.withColumn("cell", F.xxhash64("group", own)).select("cell", "node", "shingles").unionByName(
         nodes.join(pivots, ["group", "node"]).select(F.xxhash64("group", "block").alias("cell"), "node", "shingles"))
-    links = staged(_links(placed, percent), "links")
+    links = staged(_links(placed, percent, "shingles"), "links")
 
     # What is left of a large group: all but its largest connected part, against everything.
     parts = component_labels(links)
@@ -302,7 +317,7 @@ def _group_links(nodes: DataFrame, percent: int, cell_nodes: int) -> DataFrame:
     crossed = spread(shaped.join(left, ["group", "node"], "left_semi"), "left_blocks", "all_blocks") \
         .unionByName(spread(shaped, "all_blocks", "left_blocks")) \
         .withColumn("cell", F.xxhash64("group", "left_blocks", "all_blocks"))
-    return links.unionByName(staged(_links(crossed, percent), "links"))
+    return links.unionByName(staged(_links(crossed, percent, "shingles"), "links"))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_nodes: int = CELL_NODES,
@@ -318,12 +333,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_n
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     sketched = staged(_sketch(rows, words), "sketch")
-    members = sketched.where(~F.col("common")).drop("common")
+    members = sketched.where(~F.col("common")).select("doc_id", "node", "n_shingles")
     often = COMMON_SHARE * members.count()
     # At most the average set size divided by COMMON_SHARE shingles are that common.
     common = sketched.where("common").groupBy("node").agg(F.sum("n_shingles").alias("n")).where(F.col("n") >= max(4, often))
     shared = np.sort(np.array([r[0] for r in common.select("node").collect()], dtype=np.int64).view(np.uint64))
-    near = staged(_shared_shingles(rows, words, percent, shared).distinct(), "shared")
+    meetings = staged(_meetings(rows, words, percent, shared), "meetings")
+    points = sketched.where(~F.col("common")).select("node", "counts") \
+        .join(meetings.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    near = staged(_links(meetings.join(points, "node").withColumnRenamed("meeting", "cell"), percent, "counts"), "near")
     groups = component_labels(near).select("node", F.col("component").alias("group"))
     lowest = members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("lowest_id"))
     wanted = staged(groups.join(lowest, "node"), "wanted")
