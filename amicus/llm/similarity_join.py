@@ -108,7 +108,8 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).slice(at, len(rows)), "node": _node_ids(value, offsets).view(np.int64),
                     "n_shingles": np.diff(offsets), "common": np.zeros(len(rows), dtype=bool),
-                    "counts": pa.array([x.tobytes() for x in group_counts(value, offsets)], pa.binary())})
+                    "counts": pa.array([x.astype("u1" if x.max() < 256 else "<u4").tobytes()
+                                        for x in group_counts(value, offsets)], pa.binary())})
                 at += len(rows)
                 if sum(map(len, pending)) > _CHUNK_SHINGLES:
                     yield common()
@@ -140,16 +141,22 @@ def _meetings(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
                 copy = np.ones(len(rows), dtype=bool)
                 copy[np.unique(nodes, return_index=True)[1]] = False
                 kept = (rank < needed[owner]) & ~copy[owner]
-                yield pa.RecordBatch.from_pydict({"meeting": value[kept].view(np.int64), "node": nodes[owner[kept]]})
+                yield pa.RecordBatch.from_pydict({
+                    "meeting": value[kept].view(np.int64), "size": sizes[owner[kept]], "node": nodes[owner[kept]]})
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        waiting = [np.zeros((2, 0), dtype=np.int64)]  # rows of a shingle that may go on in the next batch
+        waiting = [np.zeros((3, 0), dtype=np.int64)]  # rows of a shingle that may go on in the next batch
 
         def told(rows: np.ndarray) -> pa.RecordBatch:
             new = np.ones(rows.shape[1], dtype=bool)
             new[1:] = (rows[:, 1:] != rows[:, :-1]).any(0)
-            shingle, node = rows[:, new]
+            shingle, size, node = rows[:, new]
+            # In order of size, a node can only be similar to another if it can be to one next to it.
+            near = np.zeros(len(node) + 1, dtype=bool)
+            near[1:-1] = (shingle[1:] == shingle[:-1]) & (100 * size[:-1] >= percent * size[1:])
+            possible = near[1:] | near[:-1]
+            shingle, node = shingle[possible], node[possible]
             starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])) if len(node) else node
             sizes = np.diff(np.append(starts, len(node)))
             who = mix(np.add.reduceat(mix(node.view(np.uint64)), starts) + sizes.astype(np.uint64)) \
@@ -178,9 +185,8 @@ def _meetings(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
             waiting = [rows[:, last:]]
         yield told(np.concatenate(waiting, axis=1))
 
-    columns = "meeting long, node long"
-    return docs.select("text").mapInArrow(prefixes, columns).repartition("meeting") \
-        .sortWithinPartitions("meeting", "node").mapInArrow(meet, columns).distinct()
+    return docs.select("text").mapInArrow(prefixes, "meeting long, size long, node long").repartition("meeting") \
+        .sortWithinPartitions("meeting", "size", "node").mapInArrow(meet, "meeting long, node long").distinct()
 
 
 def connecting_links(sizes: np.ndarray, points: np.ndarray, percent: int,
@@ -233,7 +239,7 @@ def _links(cells: DataFrame, percent: int, data: str) -> DataFrame:
                 sizes = np.array([len(x) for x in sets])
                 points = group_counts(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
             else:
-                points = np.frombuffer(b"".join(found), dtype="<u4").reshape(-1, GROUPS)
+                points = np.array([np.frombuffer(x, dtype=f"<u{len(x) // GROUPS}") for x in found], dtype=np.int64)
                 sizes = points.sum(1).astype(np.int64)
 
             def overlap(i: int, j: int) -> int:
