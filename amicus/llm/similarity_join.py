@@ -123,7 +123,9 @@ def _meetings(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
     """``meeting`` and ``node``: the sets of nodes that share one of the shingles similar nodes must share.
 
     Sets of n shingles with at least ``percent`` of their union in common share one of their first
-    n - ceil(n * percent / 100) + 1 in any common order. Equal sets of nodes are one meeting.
+    n - ceil(n * percent / 100) + 1 in any common order. Shingles whose nodes have the same lowest
+    one make one meeting, so that near copies, or texts with a passage in common, meet a few times
+    and not at every shingle.
     """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +147,6 @@ def _meetings(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
                     "meeting": value[kept].view(np.int64), "size": sizes[owner[kept]], "node": nodes[owner[kept]]})
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         waiting = [np.zeros((3, 0), dtype=np.int64)]  # rows of a shingle that may go on in the next batch
 
         def told(rows: np.ndarray) -> pa.RecordBatch:
@@ -158,20 +159,15 @@ def _meetings(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
             possible = near[1:] | near[:-1]
             shingle, node = shingle[possible], node[possible]
             starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])) if len(node) else node
-            sizes = np.diff(np.append(starts, len(node)))
-            who = mix(np.add.reduceat(mix(node.view(np.uint64)), starts) + sizes.astype(np.uint64)) \
-                if len(node) else node.view(np.uint64)
-            who, first = np.unique(who, return_index=True)
-            fresh = np.array([sizes[i] > 1 and w not in seen for w, i in zip(who.tolist(), first.tolist(), strict=True)],
-                             dtype=bool)
-            if len(seen) > 1 << 20:
-                seen.clear()
-            seen.update(who[fresh].tolist())
-            who, first = who[fresh], first[fresh]
-            rows_of = np.repeat(starts[first] - np.cumsum(sizes[first]) + sizes[first], sizes[first])
-            at = rows_of + np.arange(len(rows_of))
-            return pa.RecordBatch.from_pydict({
-                "meeting": np.repeat(who, sizes[first]).view(np.int64), "node": node[at]})
+            # The lowest node names the meeting, so meetings of much the same nodes mostly become one.
+            spread = mix(node.view(np.uint64))
+            lowest = np.minimum.reduceat(spread, starts) if len(node) else spread
+            who = np.repeat(lowest, np.diff(np.append(starts, len(node))))
+            order = np.lexsort((node, who))
+            who, node = who[order].view(np.int64), node[order]
+            new = np.ones(len(node), dtype=bool)
+            new[1:] = (who[1:] != who[:-1]) | (node[1:] != node[:-1])
+            return pa.RecordBatch.from_pydict({"meeting": who[new], "node": node[new]})
 
         for batch in batches:
             rows = np.stack([c.to_numpy() for c in batch.columns])
