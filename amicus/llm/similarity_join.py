@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amicus.llm.storage import staged
@@ -33,6 +33,8 @@ CELL_NODES = 2000
 PIVOTS = 8
 # A shingle counts as widely shared when it is in this part of all documents.
 COMMON_SHARE = 0.0005
+# Rows of 64 bits in the filter of the texts to read again: 16 MB at most, whatever the input.
+FILTER_ROWS = 1 << 20
 _CHUNK_SHINGLES = 1 << 22
 _NODE = "node long, n_shingles long"
 
@@ -322,6 +324,25 @@ def _group_links(nodes: DataFrame, percent: int, cell_nodes: int) -> DataFrame:
     return links.unionByName(staged(_links(crossed, percent, "shingles"), "links"))
 
 
+def _likely_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``doc_id`` is in the one column of ``ids``, and a few others.
+
+    The ids set bits of a table of bounded size, which is broadcast, so that the texts of other
+    documents need not be shuffled. With very many ids the filter lets more rows pass.
+    """
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(64 * FILTER_ROWS))
+
+    def bit(name: str) -> Column:
+        return F.expr(f"shiftleft(1L, cast({name} % 64 as int))")
+
+    bits = ids.select(place(ids.columns[0]).alias("place")) \
+        .groupBy(F.shiftright("place", 6).alias("filter_row")).agg(F.bit_or(bit("place")).alias("filter_bits"))
+    placed = rows.withColumn("place", place("doc_id")).withColumn("filter_row", F.shiftright("place", 6))
+    return placed.join(F.broadcast(bits), "filter_row") \
+        .where(F.col("filter_bits").bitwiseAND(bit("place")) != 0).select(*rows.columns)
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_nodes: int = CELL_NODES,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
@@ -347,7 +368,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_n
     groups = component_labels(near).select("node", F.col("component").alias("group"))
     lowest = members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("lowest_id"))
     wanted = staged(groups.join(lowest, "node"), "wanted")
-    texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("lowest_id"))).select("group", "node", "text")
+    texts = _likely_in(rows, wanted.select("lowest_id")).join(wanted, F.col("doc_id").eqNullSafe(F.col("lowest_id"))).select("group", "node", "text")
     nodes = staged(_node_shingles(texts, words), "shingles")
     parts = component_labels(_group_links(nodes, percent, cell_nodes))
     named = parts.join(lowest, "node").groupBy("component").agg(F.min("lowest_id").alias("component_id"))
