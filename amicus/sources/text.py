@@ -9,7 +9,7 @@ pass and every line gets exactly one outcome: accepted, or rejected with a reaso
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amicus.functions.columns import is_decimal_id, parse_id
@@ -22,11 +22,20 @@ BAD_ID = "bad_id"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``(line_no, line)``.
 
-    ``line_no`` is a position that increases along each file split; it orders later lines
-    after earlier ones within a file, which is all the "later line wins" rules need.
+    ``line_no`` orders lines by file name and then by their place in the file, however Spark
+    splits and schedules the files, so "later line wins" also holds across files.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    # Only names are read here, so the window's single task sees one row per file.
+    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file")).distinct() \
+        .select("file", F.row_number().over(Window.orderBy("file")).cast("long").alias("file_no"))
+    # A partition never holds more lines than a full split has bytes, so its row counter, which may go
+    # on from another file, cannot reach past the next split of the same file.
+    counter = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        (F.col("_metadata.file_block_start") * 2 + counter).alias("place"), F.col("value").alias("line"))
+    return lines.join(F.broadcast(files), "file").select(
+        (F.shiftleft("file_no", 42) + F.col("place")).alias("line_no"), "line")
 
 
 def _fields(line: Column, sep: str) -> Column:

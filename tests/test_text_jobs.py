@@ -124,3 +124,17 @@ def test_strict_mode_fails_on_bad_ids(spark, scratch):
         fh.write("1\t2\n2\t1\n3\t1x\n")
     with pytest.raises(text.RejectedLinesError):
         text_jobs.run_mutual_friends_report(spark, src, os.path.join(scratch, "strict"), strict=True)
+
+
+def test_lines_are_numbered_by_file_and_place(spark, tmp_path):
+    (tmp_path / "a b.txt").write_text("first\nsecond\n")
+    (tmp_path / "c.txt").write_text("".join(f"line {i}\n" for i in range(5000)))
+    (tmp_path / "d.txt").write_text("\nlast\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = text.read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len({r.line_no for r in found}) == len(found)
+    assert [r.line for r in sorted(found)] == ["first", "second", *(f"line {i}" for i in range(5000)), "", "last"]
