@@ -16,6 +16,13 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.schema = None
+
+    def _has_rows(self) -> bool:
+        """Whether any batch left rows; an empty or interrupted first write leaves a folder without them."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BATCH}=*")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        return found is not None and len(found) > 0
 
     def exists(self) -> bool:
         jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -23,14 +30,18 @@ class Ledger:
         return fs.exists(jvm_path)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        self.schema = df.schema
         (df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.path))
 
     def read(self, before: int | None = None) -> DataFrame | None:
-        """All committed rows, or those of batches before ``before``; ``None`` when empty."""
-        if not self.exists():
-            return None
+        """All committed rows, or those of batches before ``before``.
+
+        Without any, the result is an empty table, or ``None`` if this object has written no batch.
+        """
+        if not self._has_rows():
+            return None if self.schema is None else self.spark.createDataFrame([], self.schema)
         df = self.spark.read.parquet(self.path)
         if before is not None:
             df = df.where(F.col(BATCH) < int(before))

@@ -110,3 +110,10 @@ def test_pair_requests_are_answered_once_across_restarts(spark, data_dir, scratc
     assert answers.groupBy("request_id").count().where("count > 1").count() == 0
     edges = friend_edges(lists)
     assert rows(answers) == rows(request_stream.answer_requests(requests, edges, list_sizes(edges)))
+
+
+def test_feed_without_events_gives_empty_counts(spark, data_dir, tmp_path):
+    feed = read_table(spark, f"{data_dir}/sf0.001", "friend_events").limit(0)
+    feed.write.parquet(str(tmp_path / "friend_events.parquet"))
+    stream = spark.readStream.schema(feed.schema).parquet(str(tmp_path / "friend_events.parquet"))
+    assert event_streams.hourly_changes(spark, stream, str(tmp_path / "work")).count() == 0
