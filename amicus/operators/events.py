@@ -123,7 +123,8 @@ def late_events(events: DataFrame, max_delay_seconds: float = 3600.0) -> DataFra
             .where(F.col("delay_seconds") > F.lit(float(max_delay_seconds))))
 
 
-DAILY_SKETCH_LG_K = 14
+# Relative error about 0.4% with 64 KB a day.
+DAILY_SKETCH_LG_K = 16
 
 
 def daily_member_sketches(kept: DataFrame, lg_k: int = DAILY_SKETCH_LG_K) -> DataFrame:

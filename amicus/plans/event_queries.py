@@ -1,8 +1,9 @@
 """Queries over the change feeds: friendship events, profile edits and pair requests.
 
 Queries that the feeds define as streams run as Structured Streaming jobs over the table's
-files (every available file, then stop) with their progress and ledgers in a fresh folder
-under the session's checkpoint root; they return the resulting table.
+files (every available file, then stop) and return the resulting table. Their progress and
+ledgers live in ``work_dir``: give an earlier run's folder to read only what has arrived since.
+Without one, a fresh folder under the session's checkpoint root is used.
 """
 
 from __future__ import annotations
@@ -112,35 +113,40 @@ def _events_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_table_stream(spark, folder, "friend_events")
 
 
-def friend_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def friend_event_dedup(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """The event stream without redeliveries."""
-    return event_streams.deduplicate_events(spark, _events_stream(spark, folder), new_work_dir(spark, "event-dedup"))
+    return event_streams.deduplicate_events(spark, _events_stream(spark, folder),
+                                            work_dir or new_work_dir(spark, "event-dedup"))
 
 
-def current_friendships_from_events(spark: SparkSession, folder: str) -> DataFrame:
+def current_friendships_from_events(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Friendships after replaying the event stream onto the stored lists."""
     return event_streams.current_friendships(spark, read_table(spark, folder, "friend_lists"),
-                                             _events_stream(spark, folder), new_work_dir(spark, "replay"))
+                                             _events_stream(spark, folder), work_dir or new_work_dir(spark, "replay"))
 
 
-def new_friendships_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+def new_friendships_per_hour(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Hourly adds and removes by event time."""
-    return event_streams.hourly_changes(spark, _events_stream(spark, folder), new_work_dir(spark, "hourly"))
+    return event_streams.hourly_changes(spark, _events_stream(spark, folder),
+                                        work_dir or new_work_dir(spark, "hourly"))
 
 
-def daily_friend_changes_per_user(spark: SparkSession, folder: str) -> DataFrame:
+def daily_friend_changes_per_user(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Adds and removes per member and day."""
-    return event_streams.daily_changes_per_member(spark, _events_stream(spark, folder), new_work_dir(spark, "daily"))
+    return event_streams.daily_changes_per_member(spark, _events_stream(spark, folder),
+                                                  work_dir or new_work_dir(spark, "daily"))
 
 
-def top_followed_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+def top_followed_users_daily(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Per day, the ten members most often added as a friend."""
-    return event_streams.top_followed_daily(spark, _events_stream(spark, folder), new_work_dir(spark, "followed"))
+    return event_streams.top_followed_daily(spark, _events_stream(spark, folder),
+                                            work_dir or new_work_dir(spark, "followed"))
 
 
-def approx_daily_active_members(spark: SparkSession, folder: str) -> DataFrame:
+def approx_daily_active_members(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Estimated distinct members changing friendships per day, from streamed sketches."""
-    return event_streams.daily_active_members(spark, _events_stream(spark, folder), new_work_dir(spark, "active"))
+    return event_streams.daily_active_members(spark, _events_stream(spark, folder),
+                                              work_dir or new_work_dir(spark, "active"))
 
 
 def approx_top_followed_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,23 +159,23 @@ def late_friend_events(spark: SparkSession, folder: str, max_delay_seconds: floa
     return ev.late_events(read_table(spark, folder, "friend_events"), max_delay_seconds)
 
 
-def mutual_friends_after_events(spark: SparkSession, folder: str) -> DataFrame:
+def mutual_friends_after_events(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Mutual friends in the friendship set that results from streaming the event feed onto the
     stored lists, refreshed per batch for the pairs whose friendships changed."""
     return event_streams.mutual_friends_after_events(
         spark, read_table(spark, folder, "friend_lists"), _events_stream(spark, folder),
-        new_work_dir(spark, "mutual-after-events"))
+        work_dir or new_work_dir(spark, "mutual-after-events"))
 
 
-def pair_request_answers_stream(spark: SparkSession, folder: str) -> DataFrame:
+def pair_request_answers_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Answer each streamed pair request: friends or not, and the shared list size."""
     return request_stream.answer_request_stream(
         spark, read_table(spark, folder, "friend_lists"), read_table_stream(spark, folder, "pair_requests"),
-        new_work_dir(spark, "requests"))
+        work_dir or new_work_dir(spark, "requests"))
 
 
-def profile_updates_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def profile_updates_stream_upsert(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Profiles after streaming the change feed into them."""
     return profile_stream.upsert_profile_stream(
         spark, read_table(spark, folder, "user_profiles"), read_table_stream(spark, folder, "profile_updates"),
-        new_work_dir(spark, "profile-upsert"))
+        work_dir or new_work_dir(spark, "profile-upsert"))

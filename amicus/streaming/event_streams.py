@@ -1,8 +1,9 @@
 """Streaming jobs over ``friend_events``.
 
-Each job keeps its own ledgers under a work folder: ``seen`` holds the ids of events already
-counted (so a redelivery in a later batch is not counted twice), and ``parts`` the per-batch
-partial results, which the final read merges.
+Each job appends the deliveries it receives to a ledger under its work folder and derives its
+result from the earliest delivery of every event recorded so far. A batch therefore costs only
+its own rows, late or redelivered events correct the result whichever delivery comes first, and
+running a job again with the same work folder reads only what is new.
 """
 
 from __future__ import annotations
@@ -11,98 +12,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amicus.operators import events as ev
-from amicus.operators.graph import both_directions, friend_edges, friendships, list_sizes
+from amicus.operators.graph import both_directions, friend_pairs, list_sizes
 from amicus.operators.mutual import collect_mutual, common_ids
-from amicus.operators.ranking import rank_within
-from amicus.streaming.ledger import Ledger, Versions, new_rows, run_stream
+from amicus.streaming.ledger import Ledger, Versions, run_stream
 
 
-def _ledgers(spark: SparkSession, work_dir: str) -> tuple[Ledger, Ledger, str]:
-    return Ledger(spark, f"{work_dir}/seen"), Ledger(spark, f"{work_dir}/parts"), f"{work_dir}/checkpoint"
+def _deliveries(spark: SparkSession, stream: DataFrame, work_dir: str) -> Ledger:
+    return Ledger(spark, f"{work_dir}/deliveries", stream.select(*ev.EVENT_COLUMNS).schema)
 
 
 def deduplicate_events(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
-    """One row per event (its earliest delivery), emitted once across batches and restarts.
-
-    Within a batch the earliest delivery wins; a delivery of an event that an earlier batch
-    already emitted is dropped (batches follow arrival order, so the earlier one came first).
-    """
-    out, _, checkpoint = _ledgers(spark, work_dir)
+    """One row per event, its earliest delivery, over everything received up to now."""
+    ledger = _deliveries(spark, stream, work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out.write(new_rows(ev.first_deliveries(batch), out, batch_id, "event_id"), batch_id)
+        ledger.write(ev.first_deliveries(batch.select(*ev.EVENT_COLUMNS)), batch_id)
 
-    run_stream(stream, handle, checkpoint)
-    return out.read().select(*ev.EVENT_COLUMNS)
+    run_stream(stream, handle, f"{work_dir}/checkpoint")
+    return ev.first_deliveries(ledger.read())
 
 
-def _counting_job(spark: SparkSession, stream: DataFrame, work_dir: str, partial) -> Ledger:
-    """Run a stream that sees each event once (its earliest delivery) and writes
-    ``partial(kept_new_events)`` per batch. Every first delivery is recorded as seen, valid or
-    not, so a later redelivery of an invalid event cannot slip in."""
-    seen, parts, checkpoint = _ledgers(spark, work_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_rows(ev.first_deliveries(batch), seen, batch_id, "event_id").persist()
-        parts.write(partial(ev.valid_changes(fresh)), batch_id)
-        seen.write(fresh.select("event_id"), batch_id)
-        fresh.unpersist()
-
-    run_stream(stream, handle, checkpoint)
-    return parts
+def _changes(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
+    """The valid friendship changes received up to now, each once."""
+    return ev.valid_changes(deduplicate_events(spark, stream, work_dir))
 
 
 def hourly_changes(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Adds and removes per UTC hour; late events update their own hour."""
-    parts = _counting_job(spark, stream, work_dir, ev.hourly_counts)
-    return (parts.read().groupBy("window_start")
-            .agg(F.sum("adds").cast("bigint").alias("adds"), F.sum("removes").cast("bigint").alias("removes")))
+    return ev.hourly_counts(_changes(spark, stream, work_dir))
 
 
 def daily_changes_per_member(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Adds and removes per member and UTC day."""
-    parts = _counting_job(spark, stream, work_dir, ev.daily_changes_per_member)
-    return (parts.read().groupBy("user_id", "day")
-            .agg(F.sum("adds").cast("bigint").alias("adds"), F.sum("removes").cast("bigint").alias("removes")))
+    return ev.daily_changes_per_member(_changes(spark, stream, work_dir))
 
 
 def top_followed_daily(spark: SparkSession, stream: DataFrame, work_dir: str, k: int = 10) -> DataFrame:
-    """For each day, the k members named most often as the new friend.
-
-    Per-batch counts are kept in full (not per-batch top lists), so merging them is exact.
-    """
-    parts = _counting_job(spark, stream, work_dir, ev.daily_add_counts)
-    totals = parts.read().groupBy("day", "friend_id").agg(F.sum("adds").cast("bigint").alias("adds"))
-    return rank_within(totals, ["day"], [F.desc("adds"), F.asc("friend_id")], k) \
-        .select("day", "rank", "friend_id", "adds")
+    """For each day, the k members named most often as the new friend."""
+    return ev.top_followed_daily(_changes(spark, stream, work_dir), k)
 
 
 def daily_active_members(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
-    """Estimated distinct members per day from per-batch HyperLogLog sketches, which merge
-    exactly across batches."""
-    parts = _counting_job(spark, stream, work_dir, ev.daily_member_sketches)
-    return ev.estimate_daily_members(parts.read())
-
-
-def pair_decisions(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
-    """The latest event per unordered pair, kept per batch and merged by maximum."""
-    parts = _counting_job(spark, stream, work_dir, ev.pair_decisions)
-    merged = parts.read()
-    if merged is None:
-        return None
-    return (merged.groupBy("user_a", "user_b")
-            .agg(F.max_by("is_friend", "decided_by").alias("is_friend"),
-                 F.max("decided_by").alias("decided_by")))
+    """Estimated distinct members taking part in changes, per day."""
+    return ev.estimate_daily_members(ev.daily_member_sketches(_changes(spark, stream, work_dir)))
 
 
 def current_friendships(spark: SparkSession, friend_lists: DataFrame, stream: DataFrame,
                         work_dir: str) -> DataFrame:
     """The friendship set after replaying the event stream onto the stored lists."""
-    base = friendships(friend_edges(friend_lists))
-    decisions = pair_decisions(spark, stream, work_dir)
-    if decisions is None:
-        return base
-    return ev.replay(base, decisions)
+    return ev.replay(friend_pairs(friend_lists), ev.pair_decisions(_changes(spark, stream, work_dir)))
+
+
+def friendship_changes(spark: SparkSession, friend_lists: DataFrame, stream: DataFrame,
+                       work_dir: str) -> DataFrame:
+    """``(user_a, user_b, change)``: friendships ``added`` or ``removed`` since the last run.
+
+    Every run keeps the friendship set it arrived at under ``work_dir``, and the next one reports
+    the difference. The first run compares with the stored lists. A run that stops early reports
+    nothing, so the next one includes its changes.
+    """
+    sets = Versions(spark, f"{work_dir}/friendships")
+    if not sets.committed():
+        sets.write(friend_pairs(friend_lists), 0)
+    last = sets.committed()[-1]
+    before = sets.read(last)
+    decisions = ev.pair_decisions(_changes(spark, stream, work_dir))
+    # Later runs start from the first set: an event that arrives late can undo an earlier decision.
+    now = sets.write(ev.replay(sets.read(0), decisions), last + 1)
+    compared = (before.withColumn("_was", F.lit(True))
+                .join(now.withColumn("_is", F.lit(True)), ["user_a", "user_b"], "full_outer"))
+    return (compared.where(F.col("_was").isNull() | F.col("_is").isNull())
+            .select("user_a", "user_b",
+                    F.when(F.col("_is").isNull(), "removed").otherwise("added").alias("change")))
 
 
 def refresh_mutual_friends(previous_pairs: DataFrame, previous_mutual: DataFrame,
@@ -132,27 +113,24 @@ def mutual_friends_after_events(spark: SparkSession, friend_lists: DataFrame, st
                                 work_dir: str) -> DataFrame:
     """Keep the mutual-friends table of the replayed friendship set current, batch by batch.
 
-    State lives under ``work_dir``: the base friendships, the ledger of seen events and pair
-    decisions, and one version of the friendship set and mutual-friends table per batch. Each
-    batch refreshes only the pairs touching members whose friendships changed.
+    State lives under ``work_dir``: the deliveries received, and one version of the friendship
+    set and mutual-friends table per batch. Each batch refreshes only the pairs touching members
+    whose friendships changed.
     """
-    seen, decisions, checkpoint = _ledgers(spark, work_dir)
+    deliveries = _deliveries(spark, stream, work_dir)
     pairs_v, mutual_v = Versions(spark, f"{work_dir}/pairs"), Versions(spark, f"{work_dir}/mutual")
-    if not pairs_v.committed():
-        base = pairs_v.write(friendships(friend_edges(friend_lists)), -1)
-        mutual_v.write(ev.mutual_friends_in(base), -1)
+    if -1 not in pairs_v.committed():
+        pairs_v.write(friend_pairs(friend_lists), -1)
     base_pairs = pairs_v.read(-1)
+    if not mutual_v.committed():
+        mutual_v.write(ev.mutual_friends_in(base_pairs), -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_rows(ev.first_deliveries(batch), seen, batch_id, "event_id").persist()
-        decisions.write(ev.pair_decisions(ev.valid_changes(fresh)), batch_id)
-        seen.write(fresh.select("event_id"), batch_id)
-        fresh.unpersist()
-        merged = (decisions.read(before=batch_id + 1).groupBy("user_a", "user_b")
-                  .agg(F.max_by("is_friend", "decided_by").alias("is_friend")))
-        previous = pairs_v.latest_before(batch_id)
-        now = pairs_v.write(ev.replay(base_pairs, merged), batch_id)
+        deliveries.write(ev.first_deliveries(batch.select(*ev.EVENT_COLUMNS)), batch_id)
+        decisions = ev.pair_decisions(ev.kept_events(deliveries.read(before=batch_id + 1)))
+        previous = mutual_v.latest_before(batch_id)
+        now = pairs_v.write(ev.replay(base_pairs, decisions), batch_id)
         mutual_v.write(refresh_mutual_friends(pairs_v.read(previous), mutual_v.read(previous), now), batch_id)
 
-    run_stream(stream, handle, checkpoint)
+    run_stream(stream, handle, f"{work_dir}/checkpoint")
     return mutual_v.read(mutual_v.committed()[-1]).select("user_a", "user_b", "mutual")

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 BATCH = "batch_id"
 
@@ -13,10 +14,10 @@ BATCH = "batch_id"
 class Ledger:
     """Rows written per micro-batch. Writing batch ``b`` again replaces its rows only."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
-        self.schema = None
+        self.schema = schema
 
     def _has_rows(self) -> bool:
         """Whether any batch left rows; an empty or interrupted first write leaves a folder without them."""
@@ -24,25 +25,16 @@ class Ledger:
         found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
         return found is not None and len(found) > 0
 
-    def exists(self) -> bool:
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(jvm_path)
-
     def write(self, df: DataFrame, batch_id: int) -> None:
-        self.schema = df.schema
-        (df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        (df.select(*self.schema.names).withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.path))
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """All committed rows, or those of batches before ``before``.
-
-        Without any, the result is an empty table, or ``None`` if this object has written no batch.
-        """
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows written so far, or those of batches before ``before``; empty without any."""
         if not self._has_rows():
-            return None if self.schema is None else self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.parquet(self.path)
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(StructType([*self.schema.fields]).add(BATCH, LongType())).parquet(self.path)
         if before is not None:
             df = df.where(F.col(BATCH) < int(before))
         return df.drop(BATCH)
@@ -66,14 +58,6 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
     return query
 
 
-def new_rows(batch_rows: DataFrame, seen: Ledger, batch_id: int, key: str) -> DataFrame:
-    """Rows of this batch whose ``key`` no earlier batch has recorded in ``seen``."""
-    earlier = seen.read(before=batch_id)
-    if earlier is None:
-        return batch_rows
-    return batch_rows.join(earlier.select(key), key, "left_anti")
-
-
 class Versions:
     """Whole-table versions ``<path>/v=<batch>``; a batch reads the newest version before it.
 

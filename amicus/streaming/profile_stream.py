@@ -77,7 +77,7 @@ def profile_history_stream(spark: SparkSession, updates_stream: DataFrame, work_
     rest of the table is carried over. One table version is kept per batch, so a replayed batch
     rewrites its own version and a restart resumes from the last committed one.
     """
-    edits = Ledger(spark, f"{work_dir}/edits")
+    edits = Ledger(spark, f"{work_dir}/edits", updates_stream.schema)
     history = Versions(spark, f"{work_dir}/history")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -9,10 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from amicus.operators.graph import friend_edges, list_sizes
 from amicus.operators.mutual import common_ids
-from amicus.streaming.ledger import Ledger, run_stream
+from amicus.streaming.ledger import Ledger, Versions, run_stream
+
+ANSWER_SCHEMA = StructType([
+    StructField("request_id", LongType()), StructField("user_a", LongType()), StructField("user_b", LongType()),
+    StructField("are_friends", BooleanType()), StructField("mutual_count", LongType())])
 
 
 def answer_requests(requests: DataFrame, edges: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -38,12 +43,14 @@ def answer_requests(requests: DataFrame, edges: DataFrame, sizes: DataFrame) ->
 def answer_request_stream(spark: SparkSession, friend_lists: DataFrame, requests_stream: DataFrame,
                           work_dir: str) -> DataFrame:
     """Answer every request of the stream once; returns all answers recorded so far."""
-    staged = f"{work_dir}/edges"
-    if not Ledger(spark, staged).exists():
-        friend_edges(friend_lists).write.parquet(staged)
-    edges = spark.read.parquet(staged)
-    sizes = list_sizes(edges)
-    answers = Ledger(spark, f"{work_dir}/answers")
+    staged_edges, staged_sizes = Versions(spark, f"{work_dir}/edges"), Versions(spark, f"{work_dir}/sizes")
+    if not staged_edges.committed():
+        staged_edges.write(friend_edges(friend_lists), 0)
+    edges = staged_edges.read(0)
+    if not staged_sizes.committed():
+        staged_sizes.write(list_sizes(edges), 0)
+    sizes = staged_sizes.read(0)
+    answers = Ledger(spark, f"{work_dir}/answers", ANSWER_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         answers.write(answer_requests(batch, edges, sizes), batch_id)

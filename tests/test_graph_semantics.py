@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from amicus.operators import ages, graph, mutual, triangles
@@ -147,3 +148,10 @@ def test_row_order_and_partitioning_change_nothing(spark):
         df = lists(spark, shuffled).repartition(parts)
         assert rows(mutual.mutual_friends(df)) == reference
         assert rows(mutual.mutual_friend_counts(df)) == rows(mutual.mutual_friend_counts(lists(spark, data)))
+
+
+def test_pairs_of_a_hub_are_spread_over_blocks(spark):
+    """One member with 60 friends, in blocks of about 7: every pair of friends comes out once."""
+    hub = spark.range(1, 61).select(F.lit(0).cast("long").alias("user_a"), F.col("id").alias("user_b"))
+    found = [tuple(r) for r in triangles.two_step_pairs(hub, block=7).collect()]
+    assert sorted(found) == [(a, b, 0) for a in range(1, 61) for b in range(a + 1, 61)]

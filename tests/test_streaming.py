@@ -112,6 +112,58 @@ def test_pair_requests_are_answered_once_across_restarts(spark, data_dir, scratc
     assert rows(answers) == rows(request_stream.answer_requests(requests, edges, list_sizes(edges)))
 
 
+def test_event_results_do_not_depend_on_arrival_order(spark, data_dir, scratch):
+    """The last deliveries land first, and some first deliveries differ from their redelivery."""
+    events = read_table(spark, f"{data_dir}/odd", "friend_events")
+    earlier = events.where(F.pmod("event_id", F.lit(7)) == 0).select(
+        *[c for c in events.columns if c not in ("received_at", "event_type", "event_time")],
+        F.lit("remove").alias("event_type"), (F.col("event_time") - F.expr("INTERVAL 1 DAY")).alias("event_time"),
+        (F.col("received_at") - F.expr("INTERVAL 3 DAYS")).alias("received_at")).select(*events.columns)
+    late = os.path.join(scratch, "events")
+    events.unionByName(earlier.dropDuplicates(["event_id"])).write.parquet(late)
+    events = spark.read.parquet(late)
+    staged = _land_in_parts(spark, events, scratch, "friend_events", "received_at", 3)
+    land = os.path.join(scratch, "landing")
+    lists = read_table(spark, f"{data_dir}/odd", "friend_lists")
+    works = [os.path.join(scratch, name) for name in ("dedup", "hourly", "pairs", "mutual")]
+
+    def run():
+        def feed():
+            return read_table_stream(spark, land, "friend_events", 1)
+        return (event_streams.deduplicate_events(spark, feed(), works[0]),
+                event_streams.hourly_changes(spark, feed(), works[1]),
+                event_streams.current_friendships(spark, lists, feed(), works[2]),
+                event_streams.mutual_friends_after_events(spark, lists, feed(), works[3]))
+
+    for i, part in enumerate((2, 0, 1)):
+        _publish(staged[part], land, "friend_events", i)
+        results = run()
+    friends = ev.current_friendships(lists, events)
+    expected = (ev.first_deliveries(events), ev.hourly_counts(ev.kept_events(events)), friends,
+                ev.mutual_friends_in(friends))
+    for result, right in zip(results, expected):
+        assert rows(result.select(*right.columns)) == rows(right)
+
+
+def test_friendship_changes_cover_only_what_came_since_the_last_run(spark, data_dir, scratch):
+    events = read_table(spark, f"{data_dir}/odd", "friend_events")
+    lists = read_table(spark, f"{data_dir}/odd", "friend_lists")
+    staged = _land_in_parts(spark, events, scratch, "friend_events", "received_at", 2)
+    land, work = os.path.join(scratch, "landing"), os.path.join(scratch, "changes")
+
+    def run():
+        return event_streams.friendship_changes(spark, lists, read_table_stream(spark, land, "friend_events"), work)
+
+    _publish(staged[0], land, "friend_events", 0)
+    run()
+    _publish(staged[1], land, "friend_events", 1)
+    changes = {(a, b): change for a, b, change in run().collect()}
+    before = {tuple(r) for r in ev.current_friendships(lists, spark.read.parquet(staged[0])).collect()}
+    after = {tuple(r) for r in ev.current_friendships(lists, events).collect()}
+    assert changes == {**{p: "added" for p in after - before}, **{p: "removed" for p in before - after}}
+    assert run().count() == 0
+
+
 def test_feed_without_events_gives_empty_counts(spark, data_dir, tmp_path):
     feed = read_table(spark, f"{data_dir}/sf0.001", "friend_events").limit(0)
     feed.write.parquet(str(tmp_path / "friend_events.parquet"))
