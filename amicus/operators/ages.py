@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from amicus.functions.columns import norm_state
 from amicus.operators.graph import both_directions, friend_edges, listed_ids
-from amicus.operators.profiles import current_profiles, member_ages
+from amicus.operators.profiles import apply_profile_updates, current_profiles, member_ages
 from amicus.operators.ranking import rank_top, rank_within
 
 
@@ -58,8 +58,8 @@ def friend_age_stats(friend_lists: DataFrame, profiles: DataFrame, as_of=None) -
 
 
 def stage_scores(scores: DataFrame, path: str) -> DataFrame:
-    """Save scores as a table and continue from the saved copy, so ranking can rerun alone."""
-    scores.write.mode("overwrite").parquet(path)
+    """Save scores as a new table and continue from the saved copy, so ranking can rerun alone."""
+    scores.write.mode("errorifexists").parquet(path)
     return scores.sparkSession.read.parquet(path)
 
 
@@ -82,6 +82,18 @@ def top_users_by_friend_age(scores: DataFrame, profiles: DataFrame, k: int = 10)
     return attach_addresses(top, profiles)
 
 
+def top_users_from_saved_scores(scores: DataFrame, profiles: DataFrame, updates: DataFrame,
+                                k: int = 10) -> DataFrame:
+    """Rank saved scores again, with each member's address after the profile edits.
+
+    Edits never move a score or a rank; a member whose profile is gone leaves a gap.
+    """
+    top = rank_top(scores, [F.desc("max_friend_age"), F.asc("user_id")], k)
+    now = apply_profile_updates(profiles, updates).select("user_id", "address", "city", "state")
+    return (now.join(F.broadcast(top), "user_id")  # at most k rows
+            .select("rank", "user_id", "address", "city", "state", "max_friend_age"))
+
+
 def top_users_by_friend_age_text_order(scores: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
     """As ``top_users_by_friend_age`` but ordered by the text ``'<age> <id>'`` descending."""
     key = F.concat_ws(" ", F.col("max_friend_age").cast("string"), F.col("user_id").cast("string"))

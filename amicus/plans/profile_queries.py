@@ -196,6 +196,17 @@ FROM versions WHERE kind = 'upsert'
 """
 
 
+TOP_USERS_FROM_SAVED_SCORES_SQL = f"""
+WITH {SCORES_CTE},
+ranked AS (
+  SELECT row_number() OVER (ORDER BY max_friend_age DESC, user_id)::BIGINT AS rank, user_id, max_friend_age
+  FROM scores ORDER BY rank LIMIT 10
+)
+SELECT r.rank, r.user_id, p.address, p.city, p.state, r.max_friend_age
+FROM ranked r JOIN ({APPLY_PROFILE_UPDATES_SQL}) p USING (user_id)
+"""
+
+
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "user_profiles")
 
@@ -264,6 +275,17 @@ def top_users_by_friend_age(spark: SparkSession, folder: str, as_of: str = REPOR
     return ages.top_users_by_friend_age(_staged_scores(spark, folder, as_of), _profiles(spark, folder), k)
 
 
+def top_users_from_saved_scores(spark: SparkSession, folder: str, scores_path: str | None = None,
+                                as_of: str = REPORT_AS_OF, k: int = 10) -> DataFrame:
+    """Top k members by the scores saved at ``scores_path``, with addresses after all profile edits.
+
+    Friend lists and birth dates are read only without ``scores_path``, to save scores first.
+    """
+    scores = spark.read.parquet(scores_path) if scores_path else _staged_scores(spark, folder, as_of)
+    return ages.top_users_from_saved_scores(scores, _profiles(spark, folder),
+                                            read_table(spark, folder, "profile_updates"), k)
+
+
 def top_users_by_friend_age_text_order(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
                                        k: int = 10) -> DataFrame:
     """Top k members by the text key ``'<age> <id>'`` descending, with addresses."""

@@ -15,8 +15,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amicus.operators import ages, graph, mutual, profiles
+from amicus.operators import ages, events, graph, mutual, profiles
 from amicus.plans.common import REPORT_AS_OF
+from amicus.plans.event_queries import AFTER_EVENTS_CTE
 from amicus.operators.mutual import requested_pairs
 from amicus.session import new_work_dir
 from amicus.sources import sinks, text
@@ -167,6 +168,13 @@ FROM top t JOIN pkept p USING (user_id)
 
 # --- readers --------------------------------------------------------------------------------
 
+FRIEND_LIST_EXPORT_JOB_SQL = f"""
+WITH {AFTER_EVENTS_CTE},
+sides AS (SELECT user_a AS u, user_b AS v FROM after UNION ALL SELECT user_b, user_a FROM after)
+SELECT u::VARCHAR || chr(9) || string_agg(v::VARCHAR, ',' ORDER BY v) AS line FROM sides GROUP BY u
+"""
+
+
 def friend_lists_from_lines(lines: DataFrame) -> DataFrame:
     """Accepted friend-list upload lines as one de-duplicated list per member."""
     return text.accepted_friend_lists(text.parse_friend_list_lines(lines))
@@ -373,6 +381,12 @@ def run_profile_history(spark: SparkSession, updates_path: str, output_path: str
     write_table(profiles.profile_history(spark.read.parquet(updates_path)), f"{output_path}/profile_history")
 
 
+def run_friend_list_export(friend_lists: DataFrame, friend_events: DataFrame, output_path: str) -> None:
+    """Write everyone's friends after the event feed as friend-list text into a new folder."""
+    friends_now = events.current_friendships(friend_lists, friend_events)
+    sinks.write_lines(sinks.friend_list_lines(friends_now), output_path)
+
+
 # --- named queries over the uploaded-lines tables -------------------------------------------
 
 def most_requested_upload_pair(spark: SparkSession, folder: str) -> tuple[int, int]:
@@ -416,6 +430,13 @@ def friend_age_ranking_report_job(spark: SparkSession, folder: str, as_of: str =
     return spark.read.text(f"{out}/job2").select(F.col("value").alias("line"))
 
 
+def friend_list_export_job(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Export the current friendships as friend-list text and return the lines written."""
+    out = output_path or new_work_dir(spark, "friend-list-export")
+    run_friend_list_export(read_table(spark, folder, "friend_lists"), read_table(spark, folder, "friend_events"), out)
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="amicus.plans.text_jobs", description=__doc__)
     sub = parser.add_subparsers(dest="job", required=True)
@@ -441,6 +462,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("stored"); p.add_argument("upload"); p.add_argument("output")
     p = sub.add_parser("profile-history", help="versioned history of a profile change feed")
     p.add_argument("updates"); p.add_argument("output")
+    p = sub.add_parser("export-friend-lists", help="write the current friendships as friend-list text")
+    p.add_argument("lists"); p.add_argument("events"); p.add_argument("output")
     args = parser.parse_args(argv)
     from amicus.session import get_session
     spark = get_session(f"amicus-{args.job}")
@@ -464,6 +487,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "profile-history":
         run_profile_history(spark, args.updates, args.output)
         counts = {}
+    elif args.job == "export-friend-lists":
+        run_friend_list_export(spark.read.parquet(args.lists), spark.read.parquet(args.events), args.output)
+        counts = {}
     elif args.stage2_only:
         run_friend_age_ranking_stage2(spark, args.profiles, args.output, args.k)
         counts = {}
