@@ -1,6 +1,6 @@
 """Run a named query over a table folder and write its result.
 
-    python -m amicus.plans.run <query> <table folder> <output folder> [--format parquet|json|csv]
+    python -m amicus.plans.run <query> <table folder> <output folder> [--format parquet|json|csv] [--work-dir <folder>]
     python -m amicus.plans.run --list
 
 Every query function of the plan modules that takes ``(spark, folder)`` is available by name.
@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    parser.add_argument("--work-dir", help="for stream queries: an earlier run's folder to continue from")
     parser.add_argument("--list", action="store_true", help="list the query names")
     args = parser.parse_args(argv)
     queries = registry()
@@ -49,9 +50,13 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not (args.query and args.folder and args.output) or args.query not in queries:
         parser.error("give a known query name, a table folder and an output folder (see --list)")
+    resumable = "work_dir" in inspect.signature(queries[args.query]).parameters
+    if args.work_dir and not resumable:
+        parser.error(f"{args.query} keeps no work folder")
     from amicus.session import get_session
     spark = get_session(f"amicus-{args.query}")
-    result = queries[args.query](spark, args.folder)
+    options = {"work_dir": args.work_dir} if args.work_dir else {}
+    result = queries[args.query](spark, args.folder, **options)
     writer = result.write.mode("errorifexists").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", "true")

@@ -231,7 +231,7 @@ def upsert_profiles_from_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write a merged table as a new Parquet table (an existing folder is an error)."""
-    df.write.mode("errorifexists").parquet(path)
+    sinks.publish(df.sparkSession, path, df.write.parquet)
 
 
 # --- report plans ---------------------------------------------------------------------------
@@ -271,7 +271,7 @@ def _quarantine(parsed: DataFrame, out: str, strict: bool = False) -> dict:
     parsed = parsed.persist()
     if strict:
         text.require_numeric_ids(parsed)
-    text.rejected_lines(parsed).write.mode("errorifexists").parquet(f"{out}/rejected")
+    sinks.publish(parsed.sparkSession, f"{out}/rejected", text.rejected_lines(parsed).write.parquet, keep=True)
     counts = text.line_counts(parsed).first().asDict()
     parsed.unpersist()
     return counts
@@ -322,13 +322,15 @@ def run_friend_age_ranking_report(spark: SparkSession, friends_path: str | DataF
     """Chained job: stage 1 writes ``id<TAB>age`` scores to ``<out>/job1``; stage 2 ranks them.
 
     Stage 2 reads only the staged scores and the profiles, so it can be rerun alone after a stop
-    with ``run_friend_age_ranking_stage2``.
+    with ``run_friend_age_ranking_stage2``. Running the whole job again also continues from scores
+    already staged: give it the same inputs, or a new output location.
     """
     lines = friends_path if isinstance(friends_path, DataFrame) else text.read_lines(spark, friends_path)
     plines = profiles_path if isinstance(profiles_path, DataFrame) else text.read_lines(spark, profiles_path)
     counts = {"friend_lines": _quarantine(text.parse_friend_list_lines(lines), f"{output_path}/friends"),
               "profile_lines": _quarantine(text.parse_profile_lines(plines), f"{output_path}/profiles")}
-    sinks.write_lines(sinks.score_lines(friend_age_scores(lines, plines, as_of)), f"{output_path}/job1")
+    scores = sinks.score_lines(friend_age_scores(lines, plines, as_of)).select("line")
+    sinks.publish(spark, f"{output_path}/job1", scores.write.text, keep=True)
     run_friend_age_ranking_stage2(spark, plines, output_path, k)
     return counts
 

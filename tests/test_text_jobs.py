@@ -138,3 +138,23 @@ def test_lines_are_numbered_by_file_and_place(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len({r.line_no for r in found}) == len(found)
     assert [r.line for r in sorted(found)] == ["first", "second", *(f"line {i}" for i in range(5000)), "", "last"]
+
+
+def test_stopped_job_runs_again_with_the_same_output(spark, scratch, monkeypatch):
+    src, out = os.path.join(scratch, "upload.txt"), os.path.join(scratch, "out")
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("1\t2,3\n2\t1,3\n3\t1,2\nq\t1\n")  # made-up upload with one bad id
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(text_jobs, "mutual_friends_report", stop)
+        text_jobs.run_mutual_friends_report(spark, src, out)
+    # What a stop in the middle of the report's write leaves behind.
+    os.makedirs(os.path.join(out, "report.staging-1", "_temporary"))
+    text_jobs.run_mutual_friends_report(spark, src, out)
+    assert _read_report(f"{out}/report") == ["1 , 2\t3 ", "1 , 3\t2 ", "2 , 3\t1 "]
+    assert spark.read.parquet(f"{out}/rejected").count() == 1
+    with pytest.raises(FileExistsError):
+        text_jobs.run_mutual_friends_report(spark, src, out)
