@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from amicus.operators import events as ev
 from amicus.operators import profiles as prof
+from amicus.plans import event_queries
 from amicus.sources.tables import read_table, read_table_stream
 from amicus.streaming import event_streams, profile_stream
 from tests.helpers import rows
@@ -169,3 +170,17 @@ def test_feed_without_events_gives_empty_counts(spark, data_dir, tmp_path):
     feed.write.parquet(str(tmp_path / "friend_events.parquet"))
     stream = spark.readStream.schema(feed.schema).parquet(str(tmp_path / "friend_events.parquet"))
     assert event_streams.hourly_changes(spark, stream, str(tmp_path / "work")).count() == 0
+
+
+def test_approximate_event_queries_match_exact_counts(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    kept = ev.kept_events(read_table(spark, folder, "friend_events"))
+    exact = {r["day"]: r["n"] for r in kept.select(
+        F.to_date("event_time").alias("day"), F.explode(F.array("user_id", "friend_id")).alias("member"))
+        .groupBy("day").agg(F.countDistinct("member").alias("n")).collect()}
+    estimates = dict(event_queries.approx_daily_active_members(spark, folder).collect())
+    assert estimates.keys() == exact.keys()
+    assert all(abs(estimates[day] - n) <= 0.02 * n for day, n in exact.items())
+    adds = {r["friend_id"]: r["count"] for r in kept.where("kind = 'add'").groupBy("friend_id").count().collect()}
+    top = [tuple(r) for r in event_queries.approx_top_followed_users(spark, folder).collect()]
+    assert sorted(top, key=lambda r: (-r[1], r[0])) == sorted(adds.items(), key=lambda r: (-r[1], r[0]))[:100]
