@@ -72,13 +72,16 @@ def _with_features(rows: DataFrame, bad: bytes, good: bytes) -> DataFrame:
     return rows.mapInArrow(measure, schema)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, rows: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """Weights of a logistic model, intercept first; each example stands for that many ``rows``."""
+    rows = rows / rows.mean()
     x = np.column_stack([np.ones(len(x)), x])
     weights, penalty = np.zeros(x.shape[1]), ridge * len(x) * np.eye(x.shape[1])
     penalty[0, 0] = 1e-9
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + penalty, x.T @ (p - y) + penalty @ weights)
+        step = np.linalg.solve((x * (rows * p * (1 - p) + 1e-9)[:, None]).T @ x + penalty,
+                               x.T @ (rows * (p - y)) + penalty @ weights)
         weights = weights - step
         if np.abs(step).max() < 1e-6:
             break
@@ -91,8 +94,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, dictionary_rows: int = 4000,
     """Learn from a bounded sample of labelled documents: 1 is good, 0 is bad, others are ignored.
 
     Of each class, chosen by a hash of the id, ``dictionary_rows`` documents give an excerpt of
-    ``excerpt_bytes`` each, and ``calibration_rows`` others are measured whole. If a class is
-    missing, every text gets the share of good labels (one more good one counted) as its score.
+    ``excerpt_bytes`` each, and ``calibration_rows`` others are measured whole, weighted so that
+    both classes count as often as among all labels, whatever the sample's size. If a class
+    is missing, every text gets the share of good labels (one more good one counted) as its score.
     """
     import zstandard as zstd
 
@@ -122,9 +126,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, dictionary_rows: int = 4000,
                               *dictionaries).collect()
     measured = sorted(measured) or [(0, g, _features(t, _compressors(*dictionaries)))
                                     for g in (0, 1) for t in excerpts[g]]
-    x, y = np.array([r[2] for r in measured]), np.array([r[1] for r in measured], dtype=float)
+    x, y = np.array([r[2] for r in measured]), np.array([r[1] for r in measured])
+    labelled = {r.good: r.n for r in marked.groupBy("good").agg(F.count("*").alias("n")).collect()}
+    stands_for = np.array([labelled[g] for g in (0, 1)]) / np.maximum(np.bincount(y, minlength=2), 1)
     means, scales = x.mean(0), np.maximum(x.std(0), 1e-9)
-    return QualityModel(*dictionaries, tuple(means), tuple(scales), tuple(_logistic((x - means) / scales, y)))
+    return QualityModel(*dictionaries, tuple(means), tuple(scales), tuple(_logistic((x - means) / scales, y, stands_for[y])))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, score: str = "score", text: str = "text") -> DataFrame:

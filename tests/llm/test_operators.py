@@ -189,6 +189,20 @@ def test_quality_tells_held_out_junk(spark, docs):
     assert unlabelled.where("score = 1").count() == docs.count()
 
 
+def test_quality_scores_keep_the_share_of_good_labels_in_small_samples(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("aeioulmnrst", k=rng.randint(3, 8))) for _ in range(600)]
+    rows = []
+    for i in range(1400):
+        good = int(i % 7 > 0)
+        plain = rng.gauss(0.6 if good else 0.4, 0.15)  # the classes overlap
+        rows.append((i, " ".join(rng.choice(words[:300] if rng.random() < plain else words[300:]) for _ in range(60)), good))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    for n in (2000, 80):
+        model = fit_quality(table, table, dictionary_rows=n, calibration_rows=n)
+        assert score_quality(table, model).agg(F.avg("score")).first()[0] == pytest.approx(6 / 7, abs=0.06)
+
+
 def test_only_longest_conversations_are_rendered(spark):
     # Made-up chat turns: 2 begins 1, 3 equals 1, 4 differs in its second turn, 5 has nulls.
     turns = {1: ["hi", "yes?", "thanks"], 2: ["hi", "yes?"], 3: ["hi", "yes?", "thanks"], 4: ["hi", "no"], 5: [None]}
