@@ -173,6 +173,18 @@ def test_language_model_beats_word_counts_on_new_texts(spark, empty, monkeypatch
     assert language_model.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_language_model_learns_what_follows_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_OWNER_WORDS", 500)
+    rng = random.Random(7)
+    # Every word is rarer than one in 2000 and is always followed by the same one.
+    rows = [(i, " ".join(f"{x}{n}" for n in rng.choices(range(3000), k=20) for x in "ab")) for i in range(1500)]
+    rows += [(2000, "a1 b1 a2 b2 a3 b3"), (2001, "a1 b2 a2 b3 a3 b1")]
+    got = {r.doc_id: r for r in language_model.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 2000).collect()}
+    assert got[2000].base_score == pytest.approx(got[2001].base_score)
+    assert got[2000].score > got[2001].score + 3
+
+
 def test_quality_tells_held_out_junk(spark, docs):
     rng = random.Random(3)
     words = ["".join(rng.choices("aeioulmnrst", k=rng.randint(2, 8))) for _ in range(800)]
