@@ -27,6 +27,8 @@ class PieceEncoder:
     Special strings inside a text are handled as the library does by default.
     """
 
+    _cut = staticmethod(pieces)
+
     def __init__(self, path: str, max_pieces: int = MAX_PIECES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -106,7 +108,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a column, joined, and the offset of each text's ids in them."""
-        cut = pieces(texts)
+        cut = self._cut(texts)
         if not len(cut.hashes):
             return np.zeros(0, dtype="<u4"), np.zeros(len(texts) + 1, dtype=np.int64)
         at = self._places(cut)
@@ -117,7 +119,7 @@ class PieceEncoder:
 
     def piece_counts(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """The pieces of all texts of a column and the number of ids of each."""
-        cut = pieces(texts)
+        cut = self._cut(texts)
         if not len(cut.hashes):
             return cut, np.zeros(0, dtype=np.int64)
         at = self._places(cut)

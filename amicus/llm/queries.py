@@ -9,11 +9,14 @@ from amicus.llm.chat import render_conversations
 from amicus.llm.encoding import tokenizer_path
 from amicus.llm.exact_dedup import exact_duplicates
 from amicus.llm.language_model import score_texts
+from amicus.llm.lexical_search import search_documents
 from amicus.llm.mixing import mix_sources, source_rates
 from amicus.llm.packing import pack, token_pieces
 from amicus.llm.quality import QualityModel, fit_quality, score_quality
+from amicus.llm.quality_rules import check_quality
 from amicus.llm.similarity_join import similar_documents
 from amicus.llm.storage import documents, staged
+from amicus.llm.token_alignment import align_tokens
 from amicus.llm.token_counts import count_tokens
 from amicus.llm.token_files import read_documents, seek_table, write_token_files
 from amicus.llm.topk import top_k
@@ -96,3 +99,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
     return top_k(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and repetition statistics of every document, and whether the quality rules keep it."""
+    return check_quality(documents(spark, folder))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    return search_documents(documents(spark, folder), items)
+
+
+def token_correspondence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens correspond between a byte-level and a sentencepiece vocabulary."""
+    return align_tokens(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"),
+                        tokenizer_path("piece_bpe_32k.model"))[0]

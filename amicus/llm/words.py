@@ -17,6 +17,10 @@ SEGMENT_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# What lies between search terms: every ASCII character but letters and digits.
+_NO_TERM = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+_LINE_END = np.arange(256) == 0x0A
+_BLANK = np.arange(256) == 0x20
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -83,8 +87,8 @@ def _odd_space_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
         | ((c == 0xE2) & (b <= 0x81) & ((a <= 0x8A) | (a >= 0x9F))) | ((c == 0xE3) & (b == 0x80) & (a == 0x80)))
 
 
-def _segments(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """Ranges of about ``size`` bytes that end at a text's end or where an ASCII word ends."""
+def _segments(data: np.ndarray, offsets: np.ndarray, size: int, breaks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of about ``size`` bytes that end at a text's end or where a word of ASCII ending ends."""
     start, n = 0, len(data)
     while start < n:
         end = start + size
@@ -93,7 +97,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tupl
             step = 4096
             while end < text_end:
                 part = data[end - 1:min(end + step, text_end)]
-                found = np.flatnonzero(_SPACE[part[1:]] & ~_SPACE[part[:-1]] & (part[:-1] < 0x80))
+                found = np.flatnonzero(breaks[part[1:]] & ~breaks[part[:-1]] & (part[:-1] < 0x80))
                 if len(found):
                     end += int(found[0])
                     break
@@ -104,16 +108,16 @@ def _segments(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tupl
         start = end
 
 
-def _cut(texts: pa.Array, values: np.ndarray, whole: bool, size: int) -> Words:
+def _cut(texts: pa.Array, values: np.ndarray, whole: bool, size: int, breaks: np.ndarray = _SPACE) -> Words:
     data, offsets = text_bytes(texts)
     hashes, starts, ends = [], [], []
-    for lo, hi in _segments(data, offsets, size):
+    for lo, hi in _segments(data, offsets, size, breaks):
         part = data[lo:hi]
         first = offsets[np.searchsorted(offsets, lo):np.searchsorted(offsets, hi)] - lo
         edge = np.zeros(len(part) + 1, dtype=bool)
         edge[first] = True
         edge[-1] = edge[0] = True
-        space = _SPACE[part]
+        space = breaks[part]
         word = ~space
         last = np.flatnonzero(word & np.append(space[1:], True) | word & edge[1:]) + 1
         if whole:
@@ -142,6 +146,33 @@ def lower_words(texts: pa.Array, size: int = SEGMENT_BYTES) -> Words:
     return _cut(texts, _LOWER_VALUES, False, size)
 
 
+def words(texts: pa.Array, size: int = SEGMENT_BYTES) -> Words:
+    """The words of each text as they are written."""
+    return _cut(texts, _BYTE_VALUES, False, size)
+
+
+def search_terms(texts: pa.Array, size: int = SEGMENT_BYTES) -> Words:
+    """Runs of letters and digits, every character outside ASCII among them; A-Z and a-z are the same."""
+    return _cut(texts, _LOWER_VALUES, False, size, _NO_TERM)
+
+
+def lines(texts: pa.Array, size: int = SEGMENT_BYTES) -> Words:
+    """The lines of each text that are not empty."""
+    return _cut(texts, _BYTE_VALUES, False, size, _LINE_END)
+
+
+def blank_pieces(texts: pa.Array, size: int = SEGMENT_BYTES) -> Words:
+    """Like ``pieces``, but only the blank counts as white space."""
+    return _cut(texts, _BYTE_VALUES, True, size, _BLANK)
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run ``values[start:end]``, wherever it lies."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(mix(values.astype(np.uint64) + np.uint64(1)) * _power(_FACTOR, len(values)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
+
+
 def pieces(texts: pa.Array, size: int = SEGMENT_BYTES) -> Words:
     """Each word with the white space before it, and white space at a text's end as a piece of its
     own: the pieces of a text joined are the text. Words after white space outside ASCII stay
