@@ -49,3 +49,20 @@ def next_in_group(df: DataFrame, key: str, order: list[str], value: str, out: st
     following = firsts.withColumn("_next_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_piece")))
     patched = local.join(following.select(key, "_piece", "_next_first"), [key, "_piece"], "left")
     return patched.withColumn(out, F.coalesce(F.col(out), F.col("_next_first"))).drop("_piece", "_next_first")
+
+
+def number_in_group(df: DataFrame, key: str, order: list[str], out: str) -> DataFrame:
+    """Add ``out``: 1, 2, ... over the rows of each ``key`` in ``order``.
+
+    Like ``next_in_group`` it splits a hot key over many range partitions. Rows are numbered within
+    their piece, and the rows in the key's earlier pieces are added.
+    """
+    from amicus.session import materialize
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = materialize(df.repartitionByRange(parts, key, *order).withColumn("_piece", F.spark_partition_id()))
+    earlier = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    before = (pieces.groupBy(key, "_piece").agg(F.count(F.lit(1)).alias("_n"))
+              .select(key, "_piece", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    within = F.row_number().over(Window.partitionBy("_piece", key).orderBy(*order))
+    return (pieces.withColumn(out, within).join(before, [key, "_piece"])
+            .withColumn(out, F.col(out) + F.col("_before")).drop("_piece", "_before"))

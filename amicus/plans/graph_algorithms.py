@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amicus.operators import algorithms, prediction, sketches, triangles
+from amicus.operators import algorithms, chains, prediction, sketches, triangles
 from amicus.operators.graph import friend_degrees, friend_pairs
 from amicus.plans.common import REPORT_AS_OF, best_connected_member
 from amicus.plans.graph_queries import DEGREES_CTE, EDGES_CTE, PAIRS_CTE
@@ -183,3 +183,8 @@ def birth_year_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated birth years for members whose birth date cannot be read."""
     estimates, _ = prediction.birth_year_estimates(read_table(spark, folder, "friend_lists"), read_table(spark, folder, "user_profiles"))
     return estimates
+
+
+def friend_chain_for_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """For every logged pair request, a shortest chain of friends from one member to the other."""
+    return chains.friend_chain_for_requests(read_table(spark, folder, "friend_lists"), read_table(spark, folder, "pair_requests"))
