@@ -343,8 +343,13 @@ def run_read_friend_list_lines(spark: SparkSession, input_path: str, output_path
     return counts
 
 
-def run_read_profile_lines(spark: SparkSession, input_path: str, output_path: str) -> dict:
-    """Parse a profile upload into ``<out>/profiles`` (Parquet), quarantine bad lines, count lines."""
+def run_read_profile_lines(spark: SparkSession, input_path: str | list[str], output_path: str) -> dict:
+    """Import a profile upload into ``<out>/profiles`` (Parquet), quarantine bad lines, count lines.
+
+    The upload is a file, a folder or several of them. Later files, by the numbers in their names,
+    and later lines of a file replace earlier ones. Profiles and rejected lines name their file
+    and their place in it.
+    """
     lines = text.read_lines(spark, input_path)
     counts = _quarantine(text.parse_profile_lines(lines), output_path)
     write_table(profiles_from_lines(lines), f"{output_path}/profiles")
@@ -454,9 +459,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("friends"); p.add_argument("profiles"); p.add_argument("output")
     p.add_argument("--as-of", default=None); p.add_argument("--k", type=int, default=10)
     p.add_argument("--stage2-only", action="store_true")
-    for job, help_text in [("read-friend-lists", "parse a friend-list upload"), ("read-profiles", "parse a profile upload")]:
-        p = sub.add_parser(job, help=help_text)
-        p.add_argument("input"); p.add_argument("output")
+    p = sub.add_parser("read-friend-lists", help="parse a friend-list upload")
+    p.add_argument("input"); p.add_argument("output")
+    p = sub.add_parser("read-profiles", help="import a profile upload of one or more files or folders")
+    p.add_argument("input", nargs="+"); p.add_argument("output")
     for job, help_text in [("upsert-friend-lists", "merge an upload into stored friend lists"),
                            ("upsert-profiles", "merge an upload into stored profiles"),
                            ("apply-profile-updates", "apply a change feed to stored profiles")]:

@@ -19,23 +19,41 @@ FIELD_COUNT = "field_count"
 BAD_ID = "bad_id"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(line_no, line)``.
+# Where a line of a text file stands; lines of a table have only their number.
+PLACE = ["file", "position"]
 
-    ``line_no`` orders lines by file name and then by their place in the file, however Spark
-    splits and schedules the files, so "later line wins" also holds across files.
+
+def _natural_order(path: Column) -> Column:
+    """Sorts paths with the numbers in them compared as numbers, so that file 10 comes after file 9."""
+    def part(text: Column) -> Column:
+        digits = F.regexp_replace(text, r"^0+(?=\d)", "")
+        return F.when(text.rlike(r"^\d"), F.concat(F.lpad(F.length(digits).cast("string"), 4, "0"), digits)).otherwise(text)
+    return F.transform(F.regexp_extract_all(path, F.lit(r"(\d+|\D+)")), part)
+
+
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read text files, folders or both as ``(line_no, line, file, position)``.
+
+    ``position`` is the line's place in its file, from 1 over all its lines, also when Spark reads the
+    file in several splits: the lines of each split are counted first, and summed up before it.
+    ``line_no`` orders all lines by file, then position. Numbers in file names compare as numbers.
     """
-    # Only names are read here, so the window's single task sees one row per file.
-    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file")).distinct() \
-        .select("file", F.row_number().over(Window.orderBy("file")).cast("long").alias("file_no"))
-    # A partition never holds more lines than a full split has bytes, so its row counter, which may go
-    # on from another file, cannot reach past the next split of the same file.
-    counter = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        (F.col("_metadata.file_block_start") * 2 + counter).alias("place"), F.col("value").alias("line"))
-    return lines.join(F.broadcast(files), "file").select(
-        (F.shiftleft("file_no", 42) + F.col("place")).alias("line_no"), "line")
+    # A split is read by one task, so its lines have consecutive ids.
+    found = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    before = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per split from here on, which is little for the single task that orders the files.
+    splits = (found.groupBy("file", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .select("file", "_split", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+              .withColumn("_file_no", F.dense_rank().over(Window.orderBy(_natural_order(F.col("file")), "file")).cast("long")))
+    position = F.col("_id") + F.col("_shift")
+    return found.join(splits, ["file", "_split"]).select(
+        (F.shiftleft("_file_no", 42) + position).alias("line_no"), "line", "file", position.alias("position"))
+
+
+def _place(lines: DataFrame) -> list[str]:
+    return [c for c in PLACE if c in lines.columns]
 
 
 def _fields(line: Column, sep: str) -> Column:
@@ -44,7 +62,7 @@ def _fields(line: Column, sep: str) -> Column:
 
 
 def parse_friend_list_lines(lines: DataFrame) -> DataFrame:
-    """Parse every upload line into ``(line_no, line, user_id, friends, reason)``.
+    """Parse every upload line into ``(line_no, line, user_id, friends, reason)``, and its place if it has one.
 
     ``friends`` is the line's id tokens as BIGINT (repeats kept); ``user_id`` and ``friends``
     are null and ``reason`` is set when the line is not accepted.
@@ -53,7 +71,7 @@ def parse_friend_list_lines(lines: DataFrame) -> DataFrame:
     tokens = F.filter(F.transform(F.split(F.get(fields, 1), ","), lambda t: F.trim(t)),
                       lambda t: t != "")
     parsed = lines.select(
-        "line_no", "line",
+        "line_no", "line", *_place(lines),
         F.size(fields).alias("_n"), F.get(fields, 0).alias("_owner"), tokens.alias("_tokens"))
     ok_ids = is_decimal_id(F.col("_owner")) & F.forall("_tokens", lambda t: is_decimal_id(t))
     reason = (F.when(F.col("_n") != 2, F.lit(FIELD_COUNT))
@@ -65,7 +83,7 @@ def parse_friend_list_lines(lines: DataFrame) -> DataFrame:
                 F.when(F.col("reason").isNull(), parse_id("_owner")).alias("user_id"),
                 F.when(F.col("reason").isNull(),
                        F.transform("_tokens", lambda t: parse_id(t))).alias("friends"),
-                "reason"))
+                "reason", *_place(lines)))
 
 
 def accepted_friend_lists(parsed: DataFrame) -> DataFrame:
@@ -80,8 +98,8 @@ def accepted_friend_lists(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The quarantine: lines that were not accepted, with position and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+    """The quarantine: lines that were not accepted, with the reason and their number or place in a file."""
+    return parsed.where(F.col("reason").isNotNull()).select(*(_place(parsed) or ["line_no"]), "line", "reason")
 
 
 def line_counts(parsed: DataFrame) -> DataFrame:
@@ -94,13 +112,13 @@ def line_counts(parsed: DataFrame) -> DataFrame:
 
 
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
-    """Parse profile lines into ``(line_no, line, user_id, <nine fields>, reason)``.
+    """Parse profile lines into ``(line_no, line, user_id, <nine fields>, reason)``, and their place if they have one.
 
     Fields other than the id are kept verbatim; a ten-field line with one trailing comma is
     kept because trailing empty fields are dropped before counting.
     """
     fields = _fields(F.col("line"), ",")
-    parsed = lines.select("line_no", "line", fields.alias("_f"))
+    parsed = lines.select("line_no", "line", *_place(lines), fields.alias("_f"))
     reason = (F.when(F.size("_f") != 10, F.lit(FIELD_COUNT))
               .when(~is_decimal_id(F.get(F.col("_f"), 0)), F.lit(BAD_ID)))
     parsed = parsed.withColumn("reason", reason)
@@ -109,12 +127,12 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
         "line_no", "line",
         F.when(ok, parse_id(F.get(F.col("_f"), 0))).alias("user_id"),
         *[F.when(ok, F.get(F.col("_f"), i + 1)).alias(name) for i, name in enumerate(PROFILE_FIELDS)],
-        "reason")
+        "reason", *_place(lines))
 
 
 def accepted_profiles(parsed: DataFrame) -> DataFrame:
-    """One profile per id from the kept lines; the line with the highest ``line_no`` wins."""
-    cols = PROFILE_FIELDS + ["line_no"]
+    """One profile per id from the kept lines, and its line's place if it has one; the highest ``line_no`` wins."""
+    cols = PROFILE_FIELDS + ["line_no"] + _place(parsed)
     latest = (parsed.where(F.col("reason").isNull())
               .groupBy("user_id")
               .agg(F.max_by(F.struct(*cols), F.col("line_no")).alias("p")))

@@ -137,7 +137,31 @@ def test_lines_are_numbered_by_file_and_place(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len({r.line_no for r in found}) == len(found)
-    assert [r.line for r in sorted(found)] == ["first", "second", *(f"line {i}" for i in range(5000)), "", "last"]
+    found.sort()
+    assert [r.line for r in found] == ["first", "second", *(f"line {i}" for i in range(5000)), "", "last"]
+    assert [r.position for r in found] == [1, 2, *range(1, 5001), 1, 2]
+    assert len({r.file for r in found}) == 3
+
+
+def test_upload_of_several_files_keeps_the_latest_profiles(spark, scratch):
+    def profile(user: int, city: str) -> str:  # made-up members
+        return f"{user},Ann,Lee,1 Oak St,{city},TX,75001,US,al,1/1/1990\n"
+
+    for name, lines in {"up_9.txt": profile(1, "Nine") + profile(2, "Nine"), "up_10.txt": "\nbad\n" + profile(1, "Ten"),
+                        "more/up_2.txt": profile(3, "Two") + profile(3, "Later") + "x" + profile(4, "Bad")}.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch, name)), exist_ok=True)
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write(lines)
+    out = os.path.join(scratch, "out")
+    inputs = [os.path.join(scratch, x) for x in ("up_9.txt", "up_10.txt", "more")]
+    assert text_jobs.run_read_profile_lines(spark, inputs, out) == {"read": 8, "accepted": 5, "skipped": 2, "rejected": 1}
+
+    def places(table: str, *columns: str) -> list:
+        return sorted((os.path.basename(r["file"]), r["position"], *(r[c] for c in columns))
+                      for r in spark.read.parquet(f"{out}/{table}").collect())
+
+    assert places("profiles", "user_id", "city") == [("up_10.txt", 3, 1, "Ten"), ("up_2.txt", 2, 3, "Later"), ("up_9.txt", 2, 2, "Nine")]
+    assert places("rejected", "reason") == [("up_10.txt", 1, "field_count"), ("up_10.txt", 2, "field_count"), ("up_2.txt", 3, "bad_id")]
 
 
 def test_stopped_job_runs_again_with_the_same_output(spark, scratch, monkeypatch):
