@@ -9,8 +9,10 @@ Without one, a fresh folder under the session's checkpoint root is used.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from amicus.operators import events as ev
+from amicus.operators import history, mutual_table
 from amicus.plans.graph_queries import EDGES_CTE, PAIRS_CTE
 from amicus.plans.profile_queries import APPLY_PROFILE_UPDATES_SQL
 from amicus.session import new_work_dir
@@ -31,20 +33,25 @@ kept AS (
   FROM firsts
   WHERE friend_id IS NOT NULL AND user_id <> friend_id AND lower(trim(event_type)) IN ('add', 'remove')
 )"""
-AFTER_EVENTS_CTE = f"""
-{EDGES_CTE}, {PAIRS_CTE}, {KEPT_CTE},
-decided AS (
+def _after_cte(kept: str, after: str) -> str:
+    """The friend pairs ``after`` that the events in ``kept`` make of ``pairs``."""
+    return f"""
+{after}_decided AS (
   SELECT least(user_id, friend_id) AS user_a, greatest(user_id, friend_id) AS user_b, kind = 'add' AS is_friend
-  FROM kept
+  FROM {kept}
   QUALIFY row_number() OVER (PARTITION BY least(user_id, friend_id), greatest(user_id, friend_id)
                              ORDER BY event_time DESC, event_id DESC) = 1
 ),
-after AS (
-  SELECT user_a, user_b FROM pairs WHERE (user_a, user_b) NOT IN (SELECT (user_a, user_b) FROM decided)
+{after} AS (
+  SELECT user_a, user_b FROM pairs WHERE (user_a, user_b) NOT IN (SELECT (user_a, user_b) FROM {after}_decided)
   UNION
-  SELECT user_a, user_b FROM decided WHERE is_friend
+  SELECT user_a, user_b FROM {after}_decided WHERE is_friend
 )"""
 
+
+REPLAY_CTE = f"{PAIRS_CTE}, {KEPT_CTE}, {_after_cte('kept', 'after')}"
+AFTER_EVENTS_CTE = f"{EDGES_CTE}, {REPLAY_CTE}"
+
 FRIEND_EVENT_DEDUP_SQL = f"""
 WITH {FIRST_DELIVERY_CTE}
 SELECT event_id, user_id, friend_id, event_type, channel,
@@ -62,6 +69,66 @@ FROM after p JOIN nb x ON x.u = p.user_a JOIN nb y ON y.u = p.user_b AND y.v = x
 GROUP BY p.user_a, p.user_b
 """
 
+def _mutual_cte(friends: str, mutual: str) -> str:
+    return f"""
+{mutual}_sides AS (SELECT user_a AS u, user_b AS v FROM {friends} UNION ALL SELECT user_b, user_a FROM {friends}),
+{mutual} AS (
+  SELECT p.user_a, p.user_b, list_sort(list(x.v)) AS mutual
+  FROM {friends} p JOIN {mutual}_sides x ON x.u = p.user_a JOIN {mutual}_sides y ON y.u = p.user_b AND y.v = x.v
+  GROUP BY p.user_a, p.user_b
+)"""
+
+
+# The last day of the feed arrives as a batch of its own.
+BATCH_SINCE = "2026-12-31 00:00:00+00:00"
+MUTUAL_FRIENDS_INCREMENTAL_SQL = f"""
+WITH {AFTER_EVENTS_CTE},
+early AS (SELECT * FROM kept WHERE received_at < TIMESTAMPTZ '{BATCH_SINCE}'),
+{_after_cte("early", "before")}, {_mutual_cte("before", "previous")}, {_mutual_cte("after", "current")}
+SELECT c.user_a, c.user_b, c.mutual, p.mutual IS DISTINCT FROM c.mutual AS refreshed
+FROM current c LEFT JOIN previous p USING (user_a, user_b)
+"""
+
+# Every change of a pair's state, then each friendship with the change that ends it.
+HISTORY_CTE = f"""
+{EDGES_CTE}, {PAIRS_CTE}, {KEPT_CTE},
+states AS (
+  SELECT least(user_id, friend_id) AS user_a, greatest(user_id, friend_id) AS user_b, event_time, kind = 'add' AS is_friend
+  FROM kept
+  QUALIFY row_number() OVER (PARTITION BY least(user_id, friend_id), greatest(user_id, friend_id), event_time
+                             ORDER BY event_id DESC) = 1
+  UNION ALL SELECT user_a, user_b, NULL, true FROM pairs
+),
+changes AS (
+  SELECT * FROM states
+  QUALIFY is_friend <> coalesce(lag(is_friend) OVER (PARTITION BY user_a, user_b ORDER BY event_time NULLS FIRST), false)
+),
+closed AS (
+  SELECT *, lead(event_time) OVER (PARTITION BY user_a, user_b ORDER BY event_time NULLS FIRST) AS until FROM changes
+),
+history AS (SELECT user_a, user_b, event_time AS since, until FROM closed WHERE is_friend)"""
+
+FRIENDSHIP_HISTORY_SQL = f"""
+WITH {HISTORY_CTE}
+SELECT user_a, user_b, row_number() OVER (PARTITION BY user_a, user_b ORDER BY since NULLS FIRST)::BIGINT AS period,
+       since AT TIME ZONE 'UTC' AS friends_from, until AT TIME ZONE 'UTC' AS friends_until
+FROM history
+"""
+
+MUTUAL_FRIENDS_AT_REQUEST_TIME_SQL = f"""
+WITH {HISTORY_CTE},
+asked AS (SELECT request_id, least(user_a, user_b) AS a, greatest(user_a, user_b) AS b, requested_at AS t
+          FROM pair_requests WHERE user_b IS NOT NULL AND user_a <> user_b),
+sides AS (SELECT user_a AS u, user_b AS v, coalesce(since, '-infinity') AS since, coalesce(until, 'infinity') AS until FROM history
+          UNION ALL SELECT user_b, user_a, coalesce(since, '-infinity'), coalesce(until, 'infinity') FROM history)
+SELECT request_id, a AS user_a, b AS user_b, list_sort(list(x.v)) AS mutual
+FROM asked
+JOIN sides p ON p.u = a AND p.v = b AND p.since <= t AND t < p.until
+JOIN sides x ON x.u = a AND x.since <= t AND t < x.until
+JOIN sides y ON y.u = b AND y.v = x.v AND y.since <= t AND t < y.until
+GROUP BY 1, 2, 3
+"""
+
 NEW_FRIENDSHIPS_PER_HOUR_SQL = f"""
 WITH {KEPT_CTE}
 SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AS window_start,
@@ -179,3 +246,25 @@ def profile_updates_stream_upsert(spark: SparkSession, folder: str, work_dir: st
     return profile_stream.upsert_profile_stream(
         spark, read_table(spark, folder, "user_profiles"), read_table_stream(spark, folder, "profile_updates"),
         work_dir or new_work_dir(spark, "profile-upsert"))
+
+
+def friendship_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period during which two members were friends."""
+    return history.friendship_history(read_table(spark, folder, "friend_lists"), read_table(spark, folder, "friend_events"))
+
+
+def mutual_friends_at_request_time(spark: SparkSession, folder: str) -> DataFrame:
+    """For every logged pair request, the mutual friends the two members had when it was asked."""
+    return history.mutual_friends_at_request_time(
+        *(read_table(spark, folder, name) for name in ("friend_lists", "friend_events", "pair_requests")))
+
+
+def mutual_friends_incremental(spark: SparkSession, folder: str, since: str = BATCH_SINCE) -> DataFrame:
+    """Store the mutual friends as of ``since``, apply the events received from then on as one batch,
+    and return the stored table with the lists that the batch changed marked."""
+    events = read_table(spark, folder, "friend_events")
+    early = F.col("received_at") < F.lit(since).cast("timestamp")
+    tables = mutual_table.create_mutual_table(spark, new_work_dir(spark, "mutual-friends"),
+                                              read_table(spark, folder, "friend_lists"), events.where(early))
+    mutual_table.update_mutual_table(tables, events.where(~early))
+    return mutual_table.read_mutual_table(tables)

@@ -15,9 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amicus.plans import event_queries, graph_algorithms, graph_queries, profile_queries, text_jobs
+from amicus.plans import event_queries, graph_algorithms, graph_queries, profile_queries, refresh_jobs, text_jobs
 
-MODULES = [graph_queries, profile_queries, graph_algorithms, event_queries, text_jobs]
+MODULES = [graph_queries, profile_queries, graph_algorithms, event_queries, text_jobs, refresh_jobs]
 
 
 def registry() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -7,11 +7,11 @@ import inspect
 
 import pytest
 
-from amicus.plans import event_queries, graph_algorithms, graph_queries, profile_queries, text_jobs
+from amicus.plans import event_queries, graph_algorithms, graph_queries, profile_queries, refresh_jobs, text_jobs
 from tests.conftest import duck_views
 from tests.helpers import rows
 
-MODULES = [graph_queries, profile_queries, text_jobs, event_queries, graph_algorithms]
+MODULES = [graph_queries, profile_queries, text_jobs, event_queries, graph_algorithms, refresh_jobs]
 
 
 def _pairs():
