@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from amicus.llm.words import Words, pieces
 
-MAX_PIECES = 1_000_000
+MAX_PIECES = 3_000_000
 _JOINED_PIECES = 1_000
 
 
@@ -41,7 +41,7 @@ class PieceEncoder:
     def _clear(self) -> None:
         self._hashes = np.zeros(0, dtype=np.uint64)
         self._starts = np.zeros(0, dtype=np.int64)
-        self._lengths = np.zeros(0, dtype=np.int64)
+        self._lengths = np.zeros(0, dtype=np.int32)
         self._pool = np.zeros(1 << 16, dtype="<u4")
         self._used = 0
 
@@ -83,11 +83,12 @@ class PieceEncoder:
         self._pool[self._used:self._used + len(new)] = new
         starts = self._used + np.cumsum(lengths) - lengths
         self._used += len(new)
-        all_hashes = np.concatenate([self._hashes, hashes[order]])
-        by_hash = np.argsort(all_hashes, kind="stable")
-        self._hashes = all_hashes[by_hash]
-        self._starts = np.concatenate([self._starts, starts])[by_hash]
-        self._lengths = np.concatenate([self._lengths, lengths])[by_hash]
+        # Both the table and the new pieces are in order of their hashes, so these are slotted in.
+        by_hash = np.argsort(order)
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._starts = np.insert(self._starts, at, starts[by_hash])
+        self._lengths = np.insert(self._lengths, at, lengths[by_hash])
 
     def _places(self, cut: Words) -> np.ndarray:
         """For each piece, its row in the table."""
