@@ -10,8 +10,8 @@ closes a group, and all tokens of a group are linked.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amicus.llm.encoding import MAX_PIECES, PieceEncoder
+from amicus.llm.encoding import PieceEncoder
 from amicus.llm.storage import staged
 from amicus.llm.words import blank_pieces, mix, run_hashes, text_bytes, text_slices
 
+MAX_PIECES = 1_000_000  # for each of the two encoders
 WINDOW_TABLE_BYTES = 100 << 20
 _WINDOW_BYTES = 200  # what a remembered window takes beside its text
 _SLICE_BYTES = 2 << 20
@@ -57,7 +58,7 @@ class ByteEncoder(PieceEncoder):
     """A byte-level tokenizer for which special strings in a text are plain text."""
 
     def __init__(self, path: str):
-        super().__init__(path)
+        super().__init__(path, MAX_PIECES)
         self._tokenizer.encode_special_tokens = True
         letters = _byte_letters()
         names = [self._tokenizer.id_to_token(i) or "" for i in range(self.vocabulary_size())]
@@ -95,73 +96,100 @@ class BlankEncoder(PieceEncoder):
         return np.fromiter((i for x in ids for i in x), dtype="<u4", count=counts.sum()), counts
 
 
+def _runs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The positions of all runs ``start .. end - 1``, one after another."""
+    lengths = ends - starts
+    until = np.cumsum(lengths)
+    return np.repeat(starts - (until - lengths), lengths) + np.arange(lengths.sum())
+
+
+@dataclass
+class Side:
+    """One tokenizer's tokens of a text column: ids, the group of each, and the tokens of each window."""
+
+    ids: np.ndarray
+    groups: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    def of_windows(self, windows: np.ndarray) -> Side:
+        """The tokens of some windows alone."""
+        at, lengths = _runs(self.first[windows], self.last[windows]), self.last[windows] - self.first[windows]
+        last = np.cumsum(lengths)
+        return Side(self.ids[at].astype(np.int64), self.groups[at], last - lengths, last)
+
+    def distinct(self, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Group, id and number of occurrences of each different id in a group."""
+        keys, times = np.unique(self.groups * base + self.ids, return_counts=True)
+        return keys // base, keys % base, times
+
+
 class Windows:
     """Aligned windows, told apart by a 64-bit hash of their two runs of ids.
 
-    A window has a text of its groups, their number, and its linked pairs with how often each is linked. The
-    table starts afresh when it is full.
+    A window has a text of its groups, their number, and its linked pairs ``a * pair_base + b`` with how
+    often each is linked. The table starts afresh when it is full.
     """
 
     def __init__(self, a: TokenBytes, b: TokenBytes):
-        self._a, self._b = a.lengths.tolist(), b.lengths.tolist()
-        self.pair_base = len(self._b)
+        self.pair_base = len(b.lengths)
+        self._ids = max(len(a.lengths), self.pair_base)
+        # Each id as text, followed by what can come after it.
+        self._names = TokenBytes([f"{i}{mark}".encode() for mark in ",|;" for i in range(self._ids)])
         self._clear()
 
     def _clear(self) -> None:
-        self._rows: dict[int, int] = {}
-        self.texts: list[str] = []
+        self._keys = np.zeros(0, np.uint64)
+        self._rows = np.zeros(0, np.int64)
+        self.texts: list[bytes] = []
         self.groups, self.pair_starts, self.pair_counts, self.pairs, self.times = (np.zeros(0, np.int64) for _ in range(5))
         self._bytes = 0
 
-    def align(self, a: list[int], b: list[int]) -> tuple[str, int, dict[int, int]]:
-        """The groups of a window as text and number, and how often each pair ``a * pair_base + b`` is linked."""
-        groups, linked = [], {}
-        i = j = first_a = first_b = 0
-        end_a, end_b = self._a[a[0]], self._b[b[0]]
-        while True:
-            if end_a == end_b:
-                i, j = i + 1, j + 1
-                own_a, own_b = a[first_a:i], b[first_b:j]
-                groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-                counts_b = Counter(own_b)
-                for x, n in Counter(own_a).items():
-                    for y, m in counts_b.items():
-                        pair = x * self.pair_base + y
-                        linked[pair] = linked.get(pair, 0) + n * m
-                if i == len(a):
-                    return ";".join(groups), len(groups), linked
-                first_a, first_b = i, j
-                end_a, end_b = end_a + self._a[a[i]], end_b + self._b[b[j]]
-            elif end_a < end_b:
-                i += 1
-                end_a += self._a[a[i]]
-            else:
-                j += 1
-                end_b += self._b[b[j]]
-
-    def places(self, keys: np.ndarray, runs: Callable[[int], tuple[list[int], list[int]]]) -> np.ndarray:
-        """The table's row for each key; ``runs`` gives the ids of the window at a position of ``keys``."""
+    def _align(self, a: Side, b: Side) -> None:
+        """Add windows given by the tokens of each, all groups numbered in order."""
+        groups = np.concatenate([a.groups, b.groups])
+        # A group's tokens of the first kind, then those of the second; a mark tells what follows each.
+        side = np.repeat([0, 1], [len(a.ids), len(b.ids)])
+        order = np.argsort(groups * 2 + side, kind="stable")
+        turn = (groups * 2 + side)[order]
+        marks = np.where(np.append(turn[1:] != turn[:-1], True), 1 + side[order], 0)
+        written = marks * self._ids + np.concatenate([a.ids, b.ids])[order]
+        ends = np.cumsum(self._names.lengths[written])[a.last + b.last - 1]
+        text = self._names.joined(written).tobytes()
+        starts = [0, *ends[:-1].tolist()]
+        self.texts += [text[s:e - 1] for s, e in zip(starts, ends.tolist(), strict=True)]
+        self._bytes += len(text) + _WINDOW_BYTES * len(ends)
+
+        group_a, id_a, times_a = a.distinct(self._ids)
+        group_b, id_b, times_b = b.distinct(self._ids)
+        from_b, to_b = (np.searchsorted(group_b, group_a, side=x) for x in ("left", "right"))
+        at_a, at_b = np.repeat(np.arange(len(group_a)), to_b - from_b), _runs(from_b, to_b)
+        pairs, times = id_a[at_a] * self.pair_base + id_b[at_b], times_a[at_a] * times_b[at_b]
+        last_group = a.groups[a.last - 1]
+        until = np.searchsorted(group_a[at_a], last_group, side="right")
+        counts = np.diff(until, prepend=0)
+        for name, new in (("groups", last_group - a.groups[a.first] + 1), ("pair_counts", counts),
+                          ("pair_starts", len(self.pairs) + until - counts), ("pairs", pairs), ("times", times)):
+            setattr(self, name, np.concatenate([getattr(self, name), new]))
+
+    def places(self, a: Side, b: Side) -> np.ndarray:
+        """The table's row for each window."""
+        keys = mix(run_hashes(a.ids, a.first, a.last) * np.uint64(3) + run_hashes(b.ids, b.first, b.last))
         distinct, first, back = np.unique(keys, return_index=True, return_inverse=True)
         if self._bytes > WINDOW_TABLE_BYTES:
             self._clear()
-        known, pairs, times, groups, counts = self._rows, [], [], [], []
-        rows = np.empty(len(distinct), dtype=np.int64)
-        for n, (key, at) in enumerate(zip(distinct.tolist(), first.tolist(), strict=True)):
-            row = known.get(key)
-            if row is None:
-                text, n_groups, linked = self.align(*runs(at))
-                row = known[key] = len(self.texts)
-                self.texts.append(text)
-                self._bytes += len(text) + _WINDOW_BYTES
-                groups.append(n_groups)
-                counts.append(len(linked))
-                pairs.extend(linked.keys())
-                times.extend(linked.values())
-            rows[n] = row
-        starts = len(self.pairs) + np.cumsum(counts, dtype=np.int64) - np.array(counts, dtype=np.int64)
-        for name, new in (("groups", groups), ("pair_counts", counts), ("pair_starts", starts), ("pairs", pairs), ("times", times)):
-            setattr(self, name, np.concatenate([getattr(self, name), np.array(new, dtype=np.int64)]))
-        return rows[back]
+        at = np.searchsorted(self._keys, distinct)
+        new = np.append(self._keys, 0)[at] != distinct
+        new |= at == len(self._keys)
+        if new.any():
+            order = np.argsort(first[new])
+            rows = len(self.texts) + np.argsort(order)
+            self._align(*(x.of_windows(first[new][order]) for x in (a, b)))
+            keys = np.concatenate([self._keys, distinct[new]])
+            by_key = np.argsort(keys, kind="stable")
+            self._keys, self._rows = keys[by_key], np.concatenate([self._rows, rows])[by_key]
+            at = np.searchsorted(self._keys, distinct)
+        return self._rows[at][back]
 
 
 @lru_cache(maxsize=2)
@@ -205,34 +233,38 @@ def align_texts(texts: pa.Array, a: ByteEncoder, b: BlankEncoder, windows: Windo
     if not len(texts):
         return _empty(0)
 
-    closed = np.zeros(len(data) + 1, dtype=bool)
-    closed[ends_b] = True
-    shared = ends_a[closed[ends_a]]
+    closed = np.zeros((2, len(data) + 1), dtype=bool)
+    closed[0, ends_a] = closed[1, ends_b] = True
+    shared = closed.all(axis=0)
     # Every text begins with a blank, so its end is an anchor too.
-    anchors = shared[np.append(data, _BLANK)[shared] == _BLANK]
-    last_a, last_b = (np.searchsorted(ends, anchors) + 1 for ends in (ends_a, ends_b))
-    first_a, first_b = (np.concatenate([[0], last[:-1]]) for last in (last_a, last_b))
-    keys = mix(run_hashes(ids_a, first_a, last_a) * np.uint64(3) + run_hashes(ids_b, first_b, last_b))
-    rows = windows.places(keys, lambda i: (ids_a[first_a[i]:last_a[i]].tolist(), ids_b[first_b[i]:last_b[i]].tolist()))
+    anchors = np.flatnonzero(shared & np.append(data == _BLANK, True))
+    sides = []
+    for ids, ends in ((ids_a, ends_a), (ids_b, ends_b)):
+        last = np.searchsorted(ends, anchors) + 1
+        groups = np.cumsum(shared[ends]) - shared[ends]
+        sides.append(Side(ids, groups, np.concatenate([[0], last[:-1]]), last))
+    rows = windows.places(*sides)
 
     until = np.searchsorted(anchors, starts[1:], side="right")
     bounds = np.concatenate([[0], until])
     names = list(map(windows.texts.__getitem__, rows.tolist()))
-    digests = [hashlib.sha256(";".join(names[s:e]).encode()).hexdigest() for s, e in zip(bounds[:-1], until, strict=True)]
-    # The pairs of all windows, then those of one text and pair added up.
-    counts = windows.pair_counts[rows]
-    ends = np.cumsum(counts)
-    at = np.repeat(windows.pair_starts[rows] - (ends - counts), counts) + np.arange(ends[-1])
-    text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(bounds)), counts)
-    pair, times = windows.pairs[at], windows.times[at]
-    order = np.lexsort((pair, text))
-    pair, text, times = pair[order], text[order], times[order]
-    first = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])]))
-    times = np.add.reduceat(times, first)
+    digests = [hashlib.sha256(b";".join(names[s:e])).hexdigest() for s, e in zip(bounds[:-1], until, strict=True)]
+    # How often each text holds each window, then the pairs of these windows added up.
+    size = len(windows.texts)
+    keys, held = np.unique(np.repeat(np.arange(len(texts)), np.diff(bounds)) * size + rows, return_counts=True)
+    text, row = keys // size, keys % size
+    counts = windows.pair_counts[row]
+    at = _runs(windows.pair_starts[row], windows.pair_starts[row] + counts)
+    keys = np.repeat(text, counts) * (len(a.tokens.lengths) * windows.pair_base) + windows.pairs[at]
+    order = np.argsort(keys)
+    keys, times = keys[order], (np.repeat(held, counts) * windows.times[at])[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    times, keys = np.add.reduceat(times, first), keys[first]
+    text, pair = np.divmod(keys, len(a.tokens.lengths) * windows.pair_base)
     return {"n_a": np.diff(of_a), "n_b": np.diff(of_b), "groups_sha256": digests,
             "n_groups": np.diff(np.concatenate([[0], np.cumsum(windows.groups[rows])])[bounds]),
-            "n_links": np.bincount(text[first], times, len(texts)).astype(np.int64),
-            "pair_counts": np.bincount(text[first], minlength=len(texts)), "pair": pair[first], "times": times}
+            "n_links": np.bincount(text, times, len(texts)).astype(np.int64),
+            "pair_counts": np.bincount(text, minlength=len(texts)), "pair": pair, "times": times}
 
 
 def aligned_documents(docs: DataFrame, byte_tokenizer: str, blank_tokenizer: str, doc_id: str, text: str) -> DataFrame:
