@@ -57,12 +57,6 @@ def friend_age_stats(friend_lists: DataFrame, profiles: DataFrame, as_of=None) -
                  F.avg(dated_age).cast("double").alias("avg_age")))
 
 
-def stage_scores(scores: DataFrame, path: str) -> DataFrame:
-    """Save scores as a new table and continue from the saved copy, so ranking can rerun alone."""
-    scores.write.mode("errorifexists").parquet(path)
-    return scores.sparkSession.read.parquet(path)
-
-
 def attach_addresses(top: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add each ranked member's own current address, city and state; members without a
     profile are dropped. Only the ranked members' profile rows are aggregated."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from amicus.operators.graph import both_directions, friend_pairs
 from amicus.operators.mutual import requested_pairs
-from amicus.session import materialize
+from amicus.session import written
 
 PAIR = ["user_a", "user_b"]
 
@@ -29,17 +29,17 @@ def _search(edges: DataFrame, asked: DataFrame) -> tuple[DataFrame | None, DataF
 
     A search that reaches nobody new has seen its whole connected group, which ends its pairs.
     """
-    degree = materialize(edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("friends")))
+    degree = written(edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("friends")))
     node_degree = degree.withColumnRenamed("user_id", "node")
     sources = asked.select(F.col("user_a").alias("source")).unionByName(asked.select(F.col("user_b").alias("source"))).distinct()
-    newest = materialize(sources.withColumn("node", F.col("source")).join(node_degree, "node").select(
+    newest = written(sources.withColumn("node", F.col("source")).join(node_degree, "node").select(
         "source", "node", F.lit(0).cast("long").alias("step"), F.lit(None).cast("long").alias("via"), "friends"))
     reached, met = [newest], []
     while True:
         cost = newest.groupBy("source").agg(F.sum("friends").alias("cost"))
         of_a, of_b = (cost.select(F.col("source").alias(x), F.col("cost").alias(f"_{x}")) for x in PAIR)
         a_grows = F.col("_user_a") <= F.col("_user_b")
-        asked = materialize(asked.select(*PAIR).join(of_a, "user_a").join(of_b, "user_b").select(
+        asked = written(asked.select(*PAIR).join(of_a, "user_a").join(of_b, "user_b").select(
             *PAIR, F.when(a_grows, F.col("user_a")).otherwise(F.col("user_b")).alias("source"),
             F.when(a_grows, F.col("user_b")).otherwise(F.col("user_a")).alias("other")))
         if asked.isEmpty():
@@ -49,13 +49,13 @@ def _search(edges: DataFrame, asked: DataFrame) -> tuple[DataFrame | None, DataF
                  .join(edges.select(F.col("user_id").alias("node"), "friend_id"), "node")
                  .groupBy("source", F.col("friend_id").alias("node"))
                  .agg((F.max("step") + 1).alias("step"), F.min("node").alias("via")))
-        grown = materialize(steps.join(_union(reached).select("source", "node"), ["source", "node"], "left_anti")
+        grown = written(steps.join(_union(reached).select("source", "node"), ["source", "node"], "left_anti")
                             .join(node_degree, "node").select(*newest.columns))
-        newest = materialize(newest.join(growing, "source", "left_anti").unionByName(grown))
+        newest = written(newest.join(growing, "source", "left_anti").unionByName(grown))
         reached.append(grown)
         # The searches had nobody in common before, so they meet among those just reached.
         opposite = _union(reached).select(F.col("source").alias("other"), "node", F.col("step").alias("_rest"))
-        meetings = materialize(asked.join(grown.select("source", "node", "step"), "source").join(opposite, ["other", "node"])
+        meetings = written(asked.join(grown.select("source", "node", "step"), "source").join(opposite, ["other", "node"])
                                .groupBy(*PAIR).agg(F.min(F.struct((F.col("step") + F.col("_rest")).alias("hops"), "node")).alias("m"))
                                .select(*PAIR, "m.hops", "m.node"))
         met.append(meetings)
@@ -64,13 +64,13 @@ def _search(edges: DataFrame, asked: DataFrame) -> tuple[DataFrame | None, DataF
 
 def _walk_back(met: DataFrame, reached: DataFrame) -> DataFrame:
     """``chain`` from each source to the meeting point, as ``(user_a, user_b, source, chain)``."""
-    walks = materialize(met.select(*PAIR, F.explode(F.array(*PAIR)).alias("source"), "node", F.array("node").alias("chain")))
+    walks = written(met.select(*PAIR, F.explode(F.array(*PAIR)).alias("source"), "node", F.array("node").alias("chain")))
     led = reached.where(F.col("via").isNotNull()).select("source", "node", "via")
     arrived = []
     while not walks.isEmpty():
         home = F.col("node") == F.col("source")
         arrived.append(walks.where(home).drop("node"))
-        walks = materialize(walks.where(~home).join(led, ["source", "node"]).select(
+        walks = written(walks.where(~home).join(led, ["source", "node"]).select(
             *PAIR, "source", F.col("via").alias("node"), F.concat(F.array("via"), "chain").alias("chain")))
     return _union(arrived)
 
@@ -81,7 +81,7 @@ def shortest_chains(pairs: DataFrame, asked: DataFrame) -> DataFrame:
     ``pairs`` holds friendships and ``asked`` pairs of different members, both as ``user_a < user_b``.
     ``chain`` leads from ``user_a`` to ``user_b`` in ``hops`` steps, the fewest possible.
     """
-    met, reached = _search(materialize(both_directions(pairs)), asked.select(*PAIR).distinct())
+    met, reached = _search(written(both_directions(pairs)), asked.select(*PAIR).distinct())
     if met is None:
         return asked.select(*PAIR, F.lit(0).cast("long").alias("hops"), F.array("user_a").alias("chain")).limit(0)
     halves = _walk_back(met, reached)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amicus.operators import algorithms, chains, prediction, sketches, triangles
+from amicus.operators import algorithms, chains, circles, prediction, similar_lists, sketches, triangles
 from amicus.operators.graph import friend_degrees, friend_pairs
 from amicus.plans.common import REPORT_AS_OF, best_connected_member
 from amicus.plans.graph_queries import DEGREES_CTE, EDGES_CTE, PAIRS_CTE
@@ -44,6 +44,16 @@ SELECT t.triangles, w.triples, CASE WHEN w.triples > 0 THEN 3 * t.triangles / w.
 FROM t, w
 """
 
+SIMILAR_FRIEND_LISTS_SQL = f"""
+WITH {EDGES_CTE},
+sizes AS (SELECT user_id, count(*) AS n FROM edges GROUP BY user_id),
+shared AS (SELECT x.user_id AS a, y.user_id AS b, count(*) AS n
+           FROM edges x JOIN edges y ON x.friend_id = y.friend_id AND x.user_id < y.user_id GROUP BY 1, 2)
+SELECT a AS user_a, b AS user_b, s.n::BIGINT AS shared, s.n / (p.n + q.n - s.n) AS similarity
+FROM shared s JOIN sizes p ON p.user_id = a JOIN sizes q ON q.user_id = b
+WHERE 2 * s.n >= p.n + q.n - s.n
+"""
+
 FRIEND_RECOMMENDATIONS_SQL = f"""
 WITH {EDGES_CTE}, {PAIRS_CTE}, {NEIGHBOURS_CTE},
 c AS (
@@ -188,3 +198,23 @@ def birth_year_estimates(spark: SparkSession, folder: str) -> DataFrame:
 def friend_chain_for_requests(spark: SparkSession, folder: str) -> DataFrame:
     """For every logged pair request, a shortest chain of friends from one member to the other."""
     return chains.friend_chain_for_requests(read_table(spark, folder, "friend_lists"), read_table(spark, folder, "pair_requests"))
+
+
+def k_truss_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How tightly knit each friendship is: the deepest k-truss it belongs to."""
+    return algorithms.truss_numbers(friend_pairs(read_table(spark, folder, "friend_lists")))
+
+
+def approx_closeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated closeness of each member to all others."""
+    return sketches.approx_closeness(friend_pairs(read_table(spark, folder, "friend_lists")))
+
+
+def listing_circles(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of members who all reach each other by following who lists whom."""
+    return circles.listing_circles(read_table(spark, folder, "friend_lists"))
+
+
+def similar_friend_lists(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+    """Pairs of members whose friend lists are nearly the same."""
+    return similar_lists.similar_friend_lists(read_table(spark, folder, "friend_lists"), threshold)

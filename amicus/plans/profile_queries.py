@@ -9,7 +9,9 @@ from amicus.operators import ages, graph, profiles
 from amicus.plans.common import REPORT_AS_OF
 from amicus.plans.graph_queries import EDGES_CTE, PAIRS_CTE
 from amicus.session import new_work_dir
-from amicus.sources.tables import PROFILE_FIELDS, read_table
+from amicus.sources.sinks import publish
+from amicus.sources.tables import PROFILE_FIELDS, read_table, read_table_stream
+from amicus.streaming.profile_history import maintain_profile_history
 
 # --- reference SQL building blocks (DuckDB) -------------------------------------------------
 CURRENT_CTE = """
@@ -207,6 +209,25 @@ FROM ranked r JOIN ({APPLY_PROFILE_UPDATES_SQL}) p USING (user_id)
 """
 
 
+MAINTAINED_PROFILE_HISTORY_SQL = f"""
+WITH {CURRENT_CTE},
+firsts AS (
+  SELECT *, lower(trim(op)) AS kind FROM profile_updates
+  QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY received_at) = 1
+),
+steps AS (
+  SELECT 'export' AS origin, line_no AS source_id, 'upsert' AS kind, user_id, {", ".join(PROFILE_FIELDS)}, NULL::TIMESTAMPTZ AS since
+  FROM cur
+  UNION ALL
+  SELECT 'feed', update_id, kind, user_id, {", ".join(PROFILE_FIELDS)}, updated_at FROM firsts WHERE kind IN ('upsert', 'delete')
+),
+closed AS (SELECT *, lead(since) OVER (PARTITION BY user_id ORDER BY since NULLS FIRST, source_id) AS until FROM steps)
+SELECT origin, source_id, user_id, {", ".join(PROFILE_FIELDS)},
+       since AT TIME ZONE 'UTC' AS valid_from, until AT TIME ZONE 'UTC' AS valid_to
+FROM closed WHERE kind = 'upsert'
+"""
+
+
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "user_profiles")
 
@@ -265,24 +286,32 @@ def friend_age_stats(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF
     return ages.friend_age_stats(_lists(spark, folder), _profiles(spark, folder), as_of)
 
 
-def _staged_scores(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+def _saved_scores(spark: SparkSession, folder: str, as_of: str, scores_path: str | None) -> DataFrame:
+    """The scores saved at a location; where there are none yet, they are computed and saved first."""
+    path = scores_path or new_work_dir(spark, "friend-age-scores")
     scores = ages.max_friend_age(_lists(spark, folder), _profiles(spark, folder), as_of)
-    return ages.stage_scores(scores, new_work_dir(spark, "friend-age-scores"))
+    publish(spark, path, scores.write.parquet, keep=True)
+    return spark.read.parquet(path)
+
 
+def top_users_by_friend_age(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF, k: int = 10,
+                            scores_path: str | None = None) -> DataFrame:
+    """Top k members by oldest friend's age, with addresses.
 
-def top_users_by_friend_age(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF, k: int = 10) -> DataFrame:
-    """Top k members by oldest friend's age, with addresses; the scores are staged first."""
-    return ages.top_users_by_friend_age(_staged_scores(spark, folder, as_of), _profiles(spark, folder), k)
+    The scores are saved at ``scores_path`` before ranking. Called again after a stop with the same
+    location, the query ranks what is saved there and computes no scores; use another location for
+    other inputs or another date.
+    """
+    return ages.top_users_by_friend_age(_saved_scores(spark, folder, as_of, scores_path), _profiles(spark, folder), k)
 
 
 def top_users_from_saved_scores(spark: SparkSession, folder: str, scores_path: str | None = None,
                                 as_of: str = REPORT_AS_OF, k: int = 10) -> DataFrame:
     """Top k members by the scores saved at ``scores_path``, with addresses after all profile edits.
 
-    Friend lists and birth dates are read only without ``scores_path``, to save scores first.
+    Friend lists and birth dates are read only if nothing is saved there yet, to save scores first.
     """
-    scores = spark.read.parquet(scores_path) if scores_path else _staged_scores(spark, folder, as_of)
-    return ages.top_users_from_saved_scores(scores, _profiles(spark, folder),
+    return ages.top_users_from_saved_scores(_saved_scores(spark, folder, as_of, scores_path), _profiles(spark, folder),
                                             read_table(spark, folder, "profile_updates"), k)
 
 
@@ -313,3 +342,12 @@ def state_friendship_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def same_city_friend_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each member's located friends living in the same city."""
     return ages.same_city_friend_share(graph.friend_pairs(_lists(spark, folder)), _profiles(spark, folder))
+
+
+def maintained_profile_history(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Every version of every profile since the export, kept up to date from the edit stream.
+
+    Give an earlier run's ``work_dir`` to apply only the edits that have arrived since.
+    """
+    return maintain_profile_history(spark, _profiles(spark, folder), read_table_stream(spark, folder, "profile_updates"),
+                                    work_dir or new_work_dir(spark, "profile-history"))
