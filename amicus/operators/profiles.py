@@ -139,3 +139,22 @@ def upsert_profiles(profiles: DataFrame, uploaded: DataFrame) -> DataFrame:
     fresh = uploaded.select("user_id", *PROFILE_FIELDS).withColumn("source", F.lit("upload"))
     kept = stored.join(fresh.select("user_id"), "user_id", "left_anti")
     return kept.unionByName(fresh)
+
+
+def upcoming_birthdays(profiles: DataFrame, first_day: str, days: int = 7) -> DataFrame:
+    """``(user_id, first_name, last_name, birthday, turns)`` of members with a birthday in a period.
+
+    The period is ``first_day`` and the ``days - 1`` days after it, at most a year. Who was born on 29
+    February celebrates on 1 March in years without that day. The day of birth itself is no birthday.
+    """
+    if not 1 <= days <= 365:
+        raise ValueError("days must lie between 1 and 365")
+    start = F.lit(first_day).cast("date")
+    born = current_profiles(profiles.select("user_id", "first_name", "last_name", "dob", "line_no")) \
+        .select("user_id", "first_name", "last_name", birth_date("dob").alias("born")).where("born IS NOT NULL")
+    years = F.array_distinct(F.array(F.year(start), F.year(F.date_add(start, days - 1))))
+    day = F.coalesce(F.try_to_date(F.concat_ws("-", F.lpad(F.col("year").cast("string"), 4, "0"), F.date_format("born", "MM-dd")), "yyyy-MM-dd"),
+                     F.make_date("year", F.lit(3), F.lit(1)))
+    return (born.withColumn("year", F.explode(years)).withColumn("birthday", day)
+            .where((F.col("birthday") >= start) & (F.col("birthday") < F.date_add(start, days)) & (F.col("year") > F.year("born")))
+            .select("user_id", "first_name", "last_name", "birthday", (F.col("year") - F.year("born")).cast("bigint").alias("turns")))

@@ -16,6 +16,7 @@ from amicus.operators import history, mutual_table
 from amicus.plans.graph_queries import EDGES_CTE, PAIRS_CTE
 from amicus.plans.profile_queries import APPLY_PROFILE_UPDATES_SQL
 from amicus.session import new_work_dir
+from amicus.sources.sinks import publish
 from amicus.sources.tables import read_table, read_table_stream
 from amicus.streaming import event_streams, profile_stream, request_stream
 
@@ -129,6 +130,30 @@ JOIN sides y ON y.u = b AND y.v = x.v AND y.since <= t AND t < y.until
 GROUP BY 1, 2, 3
 """
 
+# The largest group comes from its members' smallest reachable id, month by month.
+MONTHLY_NETWORK_REPORT_JOB_SQL = f"""
+WITH RECURSIVE {HISTORY_CTE},
+months AS (SELECT DISTINCT date_trunc('month', event_time AT TIME ZONE 'UTC')::DATE AS month FROM kept),
+numbered AS (SELECT month, row_number() OVER (ORDER BY month) AS n,
+                    (month + INTERVAL 1 MONTH)::TIMESTAMP AT TIME ZONE 'UTC' AS over FROM months),
+held AS (
+  SELECT user_a, user_b, n FROM history JOIN numbered ON coalesce(since < over, true) AND coalesce(until >= over, true)
+  UNION ALL SELECT user_a, user_b, 0 FROM pairs
+),
+sides AS (SELECT n, user_a AS u, user_b AS v FROM held WHERE n > 0 UNION ALL SELECT n, user_b, user_a FROM held WHERE n > 0),
+reach AS (SELECT DISTINCT n, u, u AS r FROM sides UNION SELECT s.n, s.v, reach.r FROM reach JOIN sides s ON s.n = reach.n AND s.u = reach.u
+          WHERE reach.r < s.v),
+groups AS (SELECT n, low, count(*) AS size FROM (SELECT n, u, min(r) AS low FROM reach GROUP BY n, u) GROUP BY n, low),
+gains AS (SELECT h.n, count(*) AS gained FROM held h ANTI JOIN (SELECT user_a, user_b, n + 1 AS n FROM held) p USING (user_a, user_b, n)
+          WHERE h.n > 0 GROUP BY h.n),
+losses AS (SELECT p.n, count(*) AS lost FROM (SELECT user_a, user_b, n + 1 AS n FROM held) p ANTI JOIN held h USING (user_a, user_b, n) GROUP BY p.n)
+SELECT month, (SELECT count(*) FROM held h WHERE h.n = m.n)::BIGINT AS friendships,
+       coalesce((SELECT sum(size) FROM groups g WHERE g.n = m.n), 0)::BIGINT AS members,
+       coalesce((SELECT max(size) FROM groups g WHERE g.n = m.n), 0)::BIGINT AS largest_group,
+       coalesce(gained, 0)::BIGINT AS gained, coalesce(lost, 0)::BIGINT AS lost
+FROM numbered m LEFT JOIN gains USING (n) LEFT JOIN losses USING (n)
+"""
+
 NEW_FRIENDSHIPS_PER_HOUR_SQL = f"""
 WITH {KEPT_CTE}
 SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AS window_start,
@@ -268,3 +293,11 @@ def mutual_friends_incremental(spark: SparkSession, folder: str, since: str = BA
                                               read_table(spark, folder, "friend_lists"), events.where(early))
     mutual_table.update_mutual_table(tables, events.where(~early))
     return mutual_table.read_mutual_table(tables)
+
+
+def monthly_network_report_job(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Write a report of how the network grew month by month, and return it."""
+    lists, events = read_table(spark, folder, "friend_lists"), read_table(spark, folder, "friend_events")
+    path = output_path or new_work_dir(spark, "monthly-report")
+    publish(spark, path, history.monthly_report(history.friendship_history(lists, events), ev.kept_events(events)).write.parquet)
+    return spark.read.parquet(path)

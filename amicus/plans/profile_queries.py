@@ -228,6 +228,23 @@ FROM closed WHERE kind = 'upsert'
 """
 
 
+BIRTHDAYS_FROM = "2026-12-28"
+UPCOMING_FRIEND_BIRTHDAYS_SQL = f"""
+WITH {CURRENT_CTE}, {EDGES_CTE}, {PAIRS_CTE},
+born AS (SELECT *, CASE WHEN regexp_full_match(trim(dob), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                        THEN try_strptime(trim(dob), '%m/%d/%Y')::DATE END AS b FROM cur),
+days AS (SELECT unnest(generate_series(DATE '{BIRTHDAYS_FROM}', DATE '{BIRTHDAYS_FROM}' + 6, INTERVAL 1 DAY))::DATE AS day),
+due AS (
+  SELECT b.*, day FROM born b JOIN days ON year(day) > year(b)
+   AND ((month(b) = month(day) AND day(b) = day(day))
+        OR (month(b) = 2 AND day(b) = 29 AND month(day) = 3 AND day(day) = 1 AND month(day - 1) = 2 AND day(day - 1) = 28))
+),
+sides AS (SELECT user_a AS u, user_b AS v FROM pairs UNION ALL SELECT user_b, user_a FROM pairs)
+SELECT u AS user_id, v AS friend_id, first_name, last_name, day AS birthday, (year(day) - year(b))::BIGINT AS turns
+FROM sides JOIN due ON due.user_id = v
+"""
+
+
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "user_profiles")
 
@@ -351,3 +368,10 @@ def maintained_profile_history(spark: SparkSession, folder: str, work_dir: str |
     """
     return maintain_profile_history(spark, _profiles(spark, folder), read_table_stream(spark, folder, "profile_updates"),
                                     work_dir or new_work_dir(spark, "profile-history"))
+
+
+def upcoming_friend_birthdays(spark: SparkSession, folder: str, first_day: str = BIRTHDAYS_FROM, days: int = 7) -> DataFrame:
+    """For each member, the friends whose birthday falls in the coming days."""
+    due = profiles.upcoming_birthdays(_profiles(spark, folder), first_day, days).withColumnRenamed("user_id", "friend_id")
+    friends = graph.both_directions(graph.friend_pairs(_lists(spark, folder)))
+    return friends.join(due, "friend_id").select("user_id", "friend_id", "first_name", "last_name", "birthday", "turns")
