@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amicus.llm.storage import staged
+from amicus.llm.storage import free_name, staged
 
 
 def poisson_cdf(rate: float) -> np.ndarray:
@@ -64,20 +64,22 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17, copy: str | N
     The table of rates is read from files, so Spark broadcasts it only if it is small.
     """
 
+    own = free_name(docs, "mixed")
+
     def with_cdf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cdf = [poisson_cdf(x).tolist() for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(cdf, pa.list_(pa.float64()))],
-                                             names=["mixed_source", "mixed_cdf"])
+                                             names=[f"{own}_source", f"{own}_cdf"])
 
-    counts = staged(rates.select("source", "rate").mapInArrow(with_cdf, "mixed_source string, mixed_cdf array<double>"),
+    counts = staged(rates.select("source", "rate").mapInArrow(with_cdf, f"{own}_source string, {own}_cdf array<double>"),
                     "rates")
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text), 11) / F.lit(float(1 << 53))
-    times = F.size(F.filter("mixed_cdf", lambda p: p <= F.col("mixed_at")))
-    place = F.xxhash64(F.lit(seed + 1), doc_id, text, "mixed_copy")
-    mixed = (docs.join(counts, docs[source].cast("string").eqNullSafe(F.col("mixed_source")))
-             .withColumn("mixed_at", uniform).withColumn("mixed_times", times).where("mixed_times > 0")
-             .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "mixed_times")).alias("mixed_copy"))
-             .withColumn("mixed_place", place)
-             .repartition("mixed_place").sortWithinPartitions("mixed_place"))
-    return mixed.select(*docs.columns, *([F.col("mixed_copy").alias(copy)] if copy else []))
+    times = F.size(F.filter(f"{own}_cdf", lambda p: p <= F.col(f"{own}_at")))
+    place = F.xxhash64(F.lit(seed + 1), doc_id, text, f"{own}_copy")
+    mixed = (docs.join(counts, docs[source].cast("string").eqNullSafe(F.col(f"{own}_source")))
+             .withColumn(f"{own}_at", uniform).withColumn(f"{own}_times", times).where(f"{own}_times > 0")
+             .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), f"{own}_times")).alias(f"{own}_copy"))
+             .withColumn(f"{own}_place", place)
+             .repartition(f"{own}_place").sortWithinPartitions(f"{own}_place"))
+    return mixed.select(*docs.columns, *([F.col(f"{own}_copy").alias(copy)] if copy else []))

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amicus.llm.storage import free_name
+
 WINDOW_BYTES = 1000
 _TELLING_BYTES = 100  # shorter windows say little by themselves
 _FRAME_BYTES = 20  # what a frame costs whatever it holds
@@ -124,8 +126,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, dictionary_rows: int = 4000,
             dictionaries.append(b"".join(texts)[-dictionary_bytes:].ljust(8, b" "))
     measured = _with_features(chosen.where(share >= dictionary_rows).select("labelled_id", "good", "text"),
                               *dictionaries).collect()
-    measured = sorted(measured) or [(0, g, _features(t, _compressors(*dictionaries)))
-                                    for g in (0, 1) for t in excerpts[g]]
+    if len({r.good for r in measured}) < 2:  # too few labels to spare any of a class
+        measured = [(0, g, _features(t, _compressors(*dictionaries)))
+                    for g in (0, 1) for t in excerpts[g]]
+    measured = sorted(measured)
     x, y = np.array([r[2] for r in measured]), np.array([r[1] for r in measured])
     labelled = {r.good: r.n for r in marked.groupBy("good").agg(F.count("*").alias("n")).collect()}
     stands_for = np.array([labelled[g] for g in (0, 1)]) / np.maximum(np.bincount(y, minlength=2), 1)
@@ -144,8 +148,9 @@ def score_quality(docs: DataFrame, model: QualityModel, score: str = "score", te
         compressors = _compressors(model.bad, model.good)
         return pd.Series([_features((x or "").encode(), compressors) for x in texts])
 
+    features = free_name(docs, "quality_features")
     linear = F.lit(model.weights[0])
     for i in range(_FEATURES):
-        linear = linear + (F.col("quality_features")[i] - model.means[i]) / model.scales[i] * model.weights[i + 1]
-    return docs.withColumn("quality_features", measured(text)) \
-        .withColumn(score, 1 / (1 + F.exp(-linear))).drop("quality_features")
+        linear = linear + (F.col(features)[i] - model.means[i]) / model.scales[i] * model.weights[i + 1]
+    return docs.withColumn(features, measured(text)) \
+        .withColumn(score, 1 / (1 + F.exp(-linear))).drop(features)

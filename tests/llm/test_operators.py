@@ -215,6 +215,25 @@ def test_quality_scores_keep_the_share_of_good_labels_in_small_samples(spark):
         assert score_quality(table, model).agg(F.avg("score")).first()[0] == pytest.approx(6 / 7, abs=0.06)
 
 
+def test_few_bad_labels_still_tell_good_from_bad(spark):
+    good, bad = "The river ran past the old mill and the fields. ", "%%% $$$ ### buy ### now $$$ %%% "
+    for n_bad in (1, 2):
+        rows = [(i, good * (3 + i % 4) + str(i), 1) for i in range(30)] + [(100 + i, bad * 5 + str(i), 0) for i in range(n_bad)]
+        table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+        asked = spark.createDataFrame([(1, good * 4), (2, bad * 6)], "doc_id long, text string")
+        scores = {r.doc_id: r.score for r in score_quality(asked, fit_quality(table, table)).collect()}
+        assert scores[1] > 0.5 > scores[2]
+
+
+def test_columns_named_like_those_used_inside_stay(spark, docs):
+    named = docs.select("doc_id", "text", "source", *(F.lit(5).alias(x) for x in ("mixed_source", "mixed_cdf", "quality_features")))
+    mixed = mix_sources(named, source_rates(named))
+    assert mixed.columns == named.columns and mixed.agg(F.min("mixed_cdf"), F.max("mixed_source")).first() == (5, 5)
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) quality")
+    scored = score_quality(named, fit_quality(named, labels))
+    assert scored.columns == [*named.columns, "score"] and scored.agg(F.min("quality_features")).first()[0] == 5
+
+
 def test_only_longest_conversations_are_rendered(spark):
     # Made-up chat turns: 2 begins 1, 3 equals 1, 4 differs in its second turn, 5 has nulls.
     turns = {1: ["hi", "yes?", "thanks"], 2: ["hi", "yes?"], 3: ["hi", "yes?", "thanks"], 4: ["hi", "no"], 5: [None]}
