@@ -17,7 +17,7 @@ from amicus.llm.packing import pack, token_pieces
 from amicus.llm.quality import score_quality
 from amicus.llm.queries import PACKING_END_ID, SEQUENCE_TOKENS, quality_model
 from amicus.llm.similarity_join import drop_similar_documents
-from amicus.llm.storage import documents, staged
+from amicus.llm.storage import documents, free_name, staged
 
 # A document goes only when it is likelier bad than good.
 LEAST_SCORE = 0.5
@@ -25,8 +25,9 @@ LEAST_SCORE = 0.5
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = score_quality(docs, quality_model(spark, docs, folder), score="quality_score")
-    return scored.where(F.col("quality_score") >= LEAST_SCORE).select(*docs.columns)
+    score = free_name(docs, "quality_score")
+    scored = score_quality(docs, quality_model(spark, docs, folder), score=score)
+    return scored.where(F.col(score) >= LEAST_SCORE).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
