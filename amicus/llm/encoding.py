@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from amicus.llm.words import Words, pieces
 
-MAX_PIECES = 3_000_000
+MAX_PIECES = 1_500_000
 _JOINED_PIECES = 1_000
 
 
