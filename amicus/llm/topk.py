@@ -18,17 +18,21 @@ from pyspark.sql import functions as F
 from amicus.llm.storage import staged
 
 BINS = 4096
+# Scaled vectors are shorter than this, so that all scores and their differences fit in 64 bits.
+MAX_LENGTH = 2 ** 30
 _EXACT = 2 ** 53
 
 
 def scaled_vectors(vectors: DataFrame, scale: int, vec_id: str, embedding: str) -> DataFrame:
     """``vec_id`` and its components as integers floor(scale * x).
 
-    Vectors that are null or hold a null, NaN or infinite component are left out.
+    Vectors that are null, hold a null, NaN or infinite component, or reach ``MAX_LENGTH`` when
+    scaled are left out.
     """
     x = F.col(embedding).cast("array<double>")
-    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
-    return vectors.where(F.col(embedding).isNotNull() & finite).select(
+    # A null component makes the sum null, and NaN counts as larger than any number.
+    squares = F.aggregate(x, F.lit(0.0), lambda total, v: total + v * scale * v * scale)
+    return vectors.where(squares < float(MAX_LENGTH) ** 2).select(
         F.col(vec_id).cast("long").alias("vec_id"), F.transform(x, lambda v: F.floor(v * scale)).alias("v"))
 
 
@@ -119,8 +123,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's k best other vectors.
 
     Scores are integer inner products of the scaled vectors; ties go to the smaller id. Vectors
-    with nulls or non-finite components take no part, and vectors of another length than the
-    query's are no candidates for it. With fewer than k candidates all are returned. A row is
+    with nulls or non-finite components take no part, nor do those whose scores might not fit in
+    64 bits (``MAX_LENGTH``). Vectors with more or fewer components than the query's are no
+    candidates for it. With fewer than k candidates all are returned. A row is
     never a candidate for a query with its own id. Query ids are taken to be unique.
     """
     clean = scaled_vectors(vectors, scale, vec_id, embedding)

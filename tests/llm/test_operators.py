@@ -251,7 +251,9 @@ def test_top_k_matches_sorting_all_scores(spark):
     rng = random.Random(4)
     vectors = [(i, [rng.uniform(-1, 1) for _ in range(5)]) for i in range(120)]
     vectors += [(200 + i, vectors[0][1]) for i in range(30)]  # ties
-    odd = [(300, None), (310, [1.0, None, 0.0, 0.0, 0.0]), (320, [float("nan")] * 5)]
+    vectors += [(240, [4e5, -3e5, 0.1, 0.0, 2.0]), (241, [-5e5, 5e5, 1.0, 0.0, 0.0])]
+    odd = [(300, None), (310, [1.0, None, 0.0, 0.0, 0.0]), (320, [float("nan")] * 5), (330, [float("-inf")] * 5),
+           (340, [1e300, 0.0, 0.0, 0.0, 0.0]), (341, [3e38] * 5), (350, [-3e15, 0.0, 0.0, 0.0, 1.0])]
     table = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>")
     scaled = {i: [math.floor(1024 * x) for x in v] for i, v in vectors}
     want = []
