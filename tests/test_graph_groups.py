@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from amicus.operators import sketches
 from amicus.operators.algorithms import truss_numbers
 from amicus.operators.circles import circles, listing_circles
 from amicus.operators.similar_lists import similar_friend_lists
@@ -139,6 +140,21 @@ def test_closeness_of_small_groups(spark):
     assert got == pytest.approx(exact)
 
 
+def test_closeness_never_broadcasts_sketches(spark, monkeypatch, capsys):
+    plans = []
+
+    def kept(df):
+        if "sketch" in df.columns:
+            df.explain()
+            plans.append(capsys.readouterr().out)
+        return written(df)
+
+    written = sketches.written
+    monkeypatch.setattr(sketches, "written", kept)
+    approx_closeness(spark.createDataFrame([(1, 2), (2, 3)], PAIRS)).collect()
+    assert len(plans) > 2 and not any("BroadcastHashJoin" in plan for plan in plans[1:])
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.6, 0.8, 1.0])
 def test_similar_lists_match_comparing_all_members(spark, threshold):
     rng = random.Random(8)
