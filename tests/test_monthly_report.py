@@ -7,6 +7,7 @@ import datetime
 
 import pytest
 
+from amicus.operators import history
 from amicus.operators.events import kept_events
 from amicus.plans import event_queries
 from amicus.sources.tables import read_table
@@ -52,3 +53,19 @@ def test_report_counts_every_month(spark, data_dir, scratch, name):
         want.append((month, len(now), sum(sizes), max(sizes, default=0), len(now - before), len(before - now)))
         before = now
     assert rows(event_queries.monthly_network_report_job(spark, folder, f"{scratch}/report")) == rows(want)
+
+
+def test_lasting_friendships_are_followed_once(spark, monkeypatch):
+    followed, label = [], history.component_labels
+
+    def counted(edges):
+        followed.append(edges.count())
+        return label(edges)
+
+    monkeypatch.setattr(history, "component_labels", counted)
+    periods = spark.sql("SELECT id AS user_a, id + 1 AS user_b, CAST(NULL AS timestamp) AS friends_from, CAST(NULL AS timestamp) AS friends_until "
+                        "FROM range(5)")
+    events = spark.sql("SELECT add_months(DATE'2026-01-15', CAST(id AS int))::timestamp AS event_time FROM range(4)")
+    report = history.monthly_report(periods, events).collect()
+    assert [(r.friendships, r.members, r.largest_group) for r in report] == [(5, 6, 6)] * 4
+    assert sum(followed) == 5
