@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amicus.operators import events as ev
-from amicus.operators.graph import both_directions, friend_pairs, list_sizes
-from amicus.operators.mutual import collect_mutual, common_ids
+from amicus.operators.graph import both_directions, friend_pairs
+from amicus.operators.shared_ids import shared_ids
 from amicus.streaming.ledger import Ledger, Versions, run_stream
 
 
@@ -104,9 +104,7 @@ def refresh_mutual_friends(previous_pairs: DataFrame, previous_mutual: DataFrame
     kept = previous_mutual.join(by_a, "user_a", "left_anti").join(by_b, "user_b", "left_anti")
     touched = (pairs_now.join(by_a, "user_a", "left_semi")
                .unionByName(pairs_now.join(by_b, "user_b", "left_semi")).distinct())
-    edges = both_directions(pairs_now)
-    fresh = collect_mutual(common_ids(edges, touched, list_sizes(edges)))
-    return kept.unionByName(fresh).select("user_a", "user_b", "mutual")
+    return kept.unionByName(shared_ids(both_directions(pairs_now), touched)).select("user_a", "user_b", "mutual")
 
 
 def mutual_friends_after_events(spark: SparkSession, friend_lists: DataFrame, stream: DataFrame,
@@ -127,7 +125,7 @@ def mutual_friends_after_events(spark: SparkSession, friend_lists: DataFrame, st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         deliveries.write(ev.first_deliveries(batch.select(*ev.EVENT_COLUMNS)), batch_id)
-        decisions = ev.pair_decisions(ev.kept_events(deliveries.read(before=batch_id + 1)))
+        decisions = ev.pair_decisions(ev.kept_events(deliveries.read(before=batch_id + 1).drop("channel")))
         previous = mutual_v.latest_before(batch_id)
         now = pairs_v.write(ev.replay(base_pairs, decisions), batch_id)
         mutual_v.write(refresh_mutual_friends(pairs_v.read(previous), mutual_v.read(previous), now), batch_id)
