@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amicus.operators.graph import friend_edges, list_sizes
-from amicus.operators.mutual import common_ids
 from amicus.operators.ranking import number_in_group
+from amicus.operators.shared_ids import shared_ids
 from amicus.session import materialize
 
 # Keeps a threshold such as 0.6 from asking for one id too many because of its last binary digit.
@@ -44,7 +44,7 @@ def similar_friend_lists(friend_lists: DataFrame, threshold: float = 0.5) -> Dat
     in_order = (F.col("_short") < F.col("_long")) | ((F.col("_short") == F.col("_long")) & (F.col("short") < F.col("long")))
     met = (short.join(long, "friend_id").where(in_order & (F.col("_short") >= F.col("_long") * F.lit(threshold) - F.lit(_SLACK)))
            .select(F.least("short", "long").alias("user_a"), F.greatest("short", "long").alias("user_b")).distinct())
-    shared = common_ids(edges, materialize(met), sizes).groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("shared"))
+    shared = shared_ids(edges, met, counted=True)
     of_a, of_b = (sizes.select(F.col("user_id").alias(x), F.col("listed").alias(f"_{x}")) for x in ("user_a", "user_b"))
     alike = F.col("shared") / (F.col("_user_a") + F.col("_user_b") - F.col("shared"))
     return (shared.join(of_a, "user_a").join(of_b, "user_b").withColumn("similarity", alike)
