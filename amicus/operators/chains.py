@@ -24,55 +24,69 @@ def _union(tables: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _search(edges: DataFrame, asked: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+def _search(pairs: DataFrame, asked: DataFrame) -> tuple[DataFrame | None, DataFrame]:
     """Where the searches of each pair met, and ``(source, node, step, via)`` for all they reached.
 
     A search that reaches nobody new has seen its whole connected group, which ends its pairs.
+    Members next to a search's outermost ones are one step nearer, as far, or new. So only the last two steps
+    of searches that still have a pair to answer are kept at hand; everything else is read once, for the chains.
     """
+    edges = written(both_directions(pairs))
     degree = written(edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("friends")))
-    node_degree = degree.withColumnRenamed("user_id", "node")
-    sources = asked.select(F.col("user_a").alias("source")).unionByName(asked.select(F.col("user_b").alias("source"))).distinct()
-    newest = written(sources.withColumn("node", F.col("source")).join(node_degree, "node").select(
-        "source", "node", F.lit(0).cast("long").alias("step"), F.lit(None).cast("long").alias("via"), "friends"))
-    reached, met = [newest], []
+    links = written(edges.join(degree.withColumnRenamed("user_id", "friend_id"), "friend_id")
+                    .select(F.col("user_id").alias("node"), "friend_id", "friends"))
+    sources = asked.select(F.explode(F.array(*PAIR)).alias("source")).distinct()
+    last = written(sources.join(degree.withColumnRenamed("user_id", "source"), "source").select(
+        "source", F.col("source").alias("node"), F.lit(0).cast("long").alias("step"), "friends", F.lit(True).alias("outer")))
+    reached, met = [last.select("source", "node", "step", F.lit(None).cast("long").alias("via"))], []
     while True:
-        cost = newest.groupBy("source").agg(F.sum("friends").alias("cost"))
+        cost = last.where("outer").groupBy("source").agg(F.sum("friends").alias("cost"))
         of_a, of_b = (cost.select(F.col("source").alias(x), F.col("cost").alias(f"_{x}")) for x in PAIR)
         a_grows = F.col("_user_a") <= F.col("_user_b")
-        asked = written(asked.select(*PAIR).join(of_a, "user_a").join(of_b, "user_b").select(
+        asked = written(asked.join(of_a, "user_a").join(of_b, "user_b").select(
             *PAIR, F.when(a_grows, F.col("user_a")).otherwise(F.col("user_b")).alias("source"),
             F.when(a_grows, F.col("user_b")).otherwise(F.col("user_a")).alias("other")))
         if asked.isEmpty():
             return (_union(met) if met else None), _union(reached)
         growing = asked.select("source").distinct()
-        steps = (newest.join(growing, "source", "left_semi")
-                 .join(edges.select(F.col("user_id").alias("node"), "friend_id"), "node")
-                 .groupBy("source", F.col("friend_id").alias("node"))
-                 .agg((F.max("step") + 1).alias("step"), F.min("node").alias("via")))
-        grown = written(steps.join(_union(reached).select("source", "node"), ["source", "node"], "left_anti")
-                            .join(node_degree, "node").select(*newest.columns))
-        newest = written(newest.join(growing, "source", "left_anti").unionByName(grown))
-        reached.append(grown)
-        # The searches had nobody in common before, so they meet among those just reached.
-        opposite = _union(reached).select(F.col("source").alias("other"), "node", F.col("step").alias("_rest"))
-        meetings = written(asked.join(grown.select("source", "node", "step"), "source").join(opposite, ["other", "node"])
-                               .groupBy(*PAIR).agg(F.min(F.struct((F.col("step") + F.col("_rest")).alias("hops"), "node")).alias("m"))
-                               .select(*PAIR, "m.hops", "m.node"))
+        inner = last.join(growing, "source", "left_semi")
+        steps = inner.where("outer").join(links, "node").select(
+            "source", F.col("friend_id").alias("node"), (F.col("step") + 1).alias("step"), F.col("node").alias("via"),
+            links["friends"], F.lit(True).alias("new"))
+        known = inner.select("source", "node", "step", F.lit(None).cast("long").alias("via"), "friends", F.lit(False).alias("new"))
+        grown = written(steps.unionByName(known).groupBy("source", "node")
+                        .agg(F.max("step").alias("step"), F.min("via").alias("via"), F.max("friends").alias("friends"), F.min("new").alias("new"))
+                        .where("new").drop("new"))
+        reached.append(grown.select("source", "node", "step", "via"))
+        # The searches had nobody in common before, so they meet between those just reached and the other's outermost.
+        outer = grown.select("source", "node", "step", "friends", F.lit(True).alias("outer"))
+        opposite = last.where("outer").unionByName(outer).select(F.col("source").alias("other"), "node", F.col("step").alias("rest"))
+        meetings = written(asked.join(opposite, "other").join(grown.select("source", "node", "step"), ["source", "node"])
+                           .groupBy(*PAIR, "source").agg(F.min(F.struct((F.col("step") + F.col("rest")).alias("hops"), "node", "step")).alias("m"))
+                           .select(*PAIR, "source", "m.*"))
         met.append(meetings)
-        asked = asked.join(meetings, PAIR, "left_anti")
+        asked = written(asked.select(*PAIR).join(meetings, PAIR, "left_anti"))
+        still = asked.select(F.explode(F.array(*PAIR)).alias("source")).distinct()
+        last = written(last.join(growing, "source", "left_anti")
+                       .unionByName(inner.where("outer").withColumn("outer", F.lit(False))).unionByName(outer)
+                       .join(still, "source", "left_semi"))
 
 
 def _walk_back(met: DataFrame, reached: DataFrame) -> DataFrame:
-    """``chain`` from each source to the meeting point, as ``(user_a, user_b, source, chain)``."""
-    walks = written(met.select(*PAIR, F.explode(F.array(*PAIR)).alias("source"), "node", F.array("node").alias("chain")))
-    led = reached.where(F.col("via").isNotNull()).select("source", "node", "via")
-    arrived = []
-    while not walks.isEmpty():
-        home = F.col("node") == F.col("source")
-        arrived.append(walks.where(home).drop("node"))
-        walks = written(walks.where(~home).join(led, ["source", "node"]).select(
-            *PAIR, "source", F.col("via").alias("node"), F.concat(F.array("via"), "chain").alias("chain")))
-    return _union(arrived)
+    """``chain`` from each source to the meeting point, as ``(user_a, user_b, source, chain)``.
+
+    All walks go back from the same step at once, so each step's members are read once.
+    """
+    steps = F.when(F.col("end") == F.col("source"), F.col("step")).otherwise(F.col("hops") - F.col("step"))
+    walks = written(met.select("*", F.explode(F.array(*PAIR)).alias("end")).select(
+        *PAIR, F.col("end").alias("source"), steps.alias("step"), "node", F.array("node").alias("chain")))
+    for step in range(walks.agg(F.max("step")).first()[0] or 0, 1, -1):
+        led = reached.where(F.col("step") == step).select("source", "node", "via")
+        walks = written(walks.where(F.col("step") < step).unionByName(
+            walks.where(F.col("step") == step).join(led, ["source", "node"]).select(
+                *PAIR, "source", (F.col("step") - 1).alias("step"), F.col("via").alias("node"), F.concat(F.array("via"), "chain").alias("chain"))))
+    # Whoever is one step away was reached from the source itself.
+    return walks.select(*PAIR, "source", F.when(F.col("step") == 1, F.concat(F.array("source"), "chain")).otherwise(F.col("chain")).alias("chain"))
 
 
 def shortest_chains(pairs: DataFrame, asked: DataFrame) -> DataFrame:
@@ -81,7 +95,7 @@ def shortest_chains(pairs: DataFrame, asked: DataFrame) -> DataFrame:
     ``pairs`` holds friendships and ``asked`` pairs of different members, both as ``user_a < user_b``.
     ``chain`` leads from ``user_a`` to ``user_b`` in ``hops`` steps, the fewest possible.
     """
-    met, reached = _search(written(both_directions(pairs)), asked.select(*PAIR).distinct())
+    met, reached = _search(pairs, asked.select(*PAIR).distinct())
     if met is None:
         return asked.select(*PAIR, F.lit(0).cast("long").alias("hops"), F.array("user_a").alias("chain")).limit(0)
     halves = _walk_back(met, reached)

@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from amicus.operators import chains
 from amicus.operators.chains import shortest_chains
 from amicus.operators.history import friendship_history, friendships_at, mutual_friends_at
 from amicus.operators.ranking import number_in_group
@@ -62,6 +63,22 @@ def test_long_chain_and_no_chain(spark):
     assert shortest_chains(spark.createDataFrame(pairs, PAIRS), spark.createDataFrame([], PAIRS)).count() == 0
 
 
+def test_answered_searches_are_not_carried_on(spark, monkeypatch):
+    searches, write = [], chains.written
+
+    def written(df):
+        table = write(df)
+        if {"source", "node", "friends"} <= set(table.columns):
+            searches.append({r["source"] for r in table.select("source").distinct().collect()})
+        return table
+
+    monkeypatch.setattr(chains, "written", written)
+    pairs = [(i, i + 1) for i in range(5)] + [(20, 21)]
+    shortest_chains(spark.createDataFrame(pairs, PAIRS), spark.createDataFrame([(0, 5), (20, 21)], PAIRS)).collect()
+    # Friends meet in the first round; only the other pair's searches go on.
+    assert len(searches) > 3 and not any(found & {20, 21} for found in searches[2:])
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_every_request_gets_a_shortest_chain(spark, data_dir, name):
     duck = duck_views(f"{data_dir}/{name}")
